@@ -60,7 +60,7 @@ def parse_decimal(c: str | Column, precision: int, scale: int) -> Column:
 def parse_date(c: str | Column, fmt: str = DATE_FORMAT) -> Column:
     """A real calendar date written yyyy-MM-dd, else null ('2020-02-30' is null)."""
     t = strip(c)
-    return F.when(t.rlike(_DATE_PATTERN), F.try_to_date(t, F.lit(fmt)))
+    return F.when(t.rlike(_DATE_PATTERN), F.try_to_date(t, fmt))
 
 
 def parse_bool(c: str | Column) -> Column:

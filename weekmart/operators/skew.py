@@ -1,0 +1,55 @@
+"""Joins that stay balanced when one join key holds a large share of the rows.
+
+A store can carry a tenth of all sales rows or more, so a join on a store-week
+key sends every department row of that store's weeks to one task. ``spread_join``
+finds the hot keys of the large side with one partially aggregated count, splits
+each hot key into ``ceil(rows / hot_rows)`` salted sub-keys by a hash of
+``spread`` columns, and repeats the matching rows of the small side once per
+sub-key. Cold keys keep salt 0 and join exactly as a plain equi-join.
+
+The hot-key table is broadcast. Its size is bounded by construction: a key is
+hot only above ``hot_rows`` rows, so there are at most ``rows / hot_rows`` of
+them (1.6 million keys of a few dozen bytes at a trillion rows and the default
+threshold).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows per join key above which the key is split across several tasks.
+HOT_ROWS = 1_000_000
+
+_SALTS = "_spread_salts"
+_SALT = "_spread_salt"
+
+
+def hot_keys(big: DataFrame, on: Sequence[str], hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Keys of ``big`` holding more than ``hot_rows`` rows, with their split count."""
+    return (big.groupBy(*on).agg(F.count("*").alias("_rows"))
+            .where(F.col("_rows") > hot_rows)
+            .select(*on, F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias(_SALTS)))
+
+
+def spread_join(big: DataFrame, small: DataFrame, on: Sequence[str], spread: Sequence[str],
+                how: str = "left", hot_rows: int = HOT_ROWS) -> DataFrame:
+    """``big.join(small, on, how)`` with hot keys of ``big`` split by ``spread``.
+
+    ``how`` is ``inner`` or ``left`` (rows of ``big`` are never dropped by a left
+    join). ``small`` must be the side with few rows per key; its rows for a hot
+    key are repeated once per split. The result equals the plain join.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"spread_join supports inner and left joins, not {how!r}")
+    hot = F.broadcast(hot_keys(big, on, hot_rows))
+    big_salted = (big.join(hot, list(on), "left")
+                  .withColumn(_SALT, F.when(F.col(_SALTS).isNull(), F.lit(0))
+                              .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.col(_SALTS)).cast("int")))
+                  .drop(_SALTS))
+    small_salted = (small.join(hot, list(on), "left")
+                    .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1)))
+                    .drop(_SALTS))
+    return big_salted.join(small_salted, [*on, _SALT], how).drop(_SALT)

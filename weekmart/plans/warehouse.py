@@ -12,8 +12,14 @@ Scale notes
   (``store_week_context``): a store-week holds at most a few thousand department
   rows even for the busiest store, whereas joining the sales rows to stores on
   ``store_id`` alone would send a flagship store's tenth of all rows to one task.
-* Nothing is broadcast by hand; adaptive execution may broadcast the store-week
-  side at run time when its measured size is small.
+* The one join at department-row grain (sales to store-week attributes) is a
+  ``spread_join``: store-weeks above a row threshold are split by department,
+  so the busiest store's weeks are spread over several tasks.
+* The versioned fact is built in one pass: context and store rows become events
+  on a store-week timeline, those are joined to the sales keys, and window
+  functions over each key's few events carry values forward and keep changes.
+* Only the one-row ``last_run`` table is broadcast by hand; adaptive execution
+  may broadcast other small sides at run time from their measured sizes.
 """
 
 from __future__ import annotations
@@ -24,7 +30,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekmart.functions.parsing import date_key
+from weekmart.operators.history import carry_forward, versions_from_states
 from weekmart.operators.keyed import accepted, current_rows, delivery_groups
+from weekmart.operators.skew import spread_join
 from weekmart.plans.staging import KEYS, STAGERS, value_columns
 from weekmart.sources.tables import CONTEXT, SALES, STORES, TABLES, RawSources
 
@@ -110,17 +118,33 @@ class Warehouse:
             out = out.unionByName(t)
         return out.distinct().withColumnRenamed("landed_at", "run_at")
 
-    def last_run(self) -> Column:
-        """The latest run time as a literal (one scalar, taken with a small job)."""
-        row = self.runs.agg(F.max("run_at").alias("t")).first()
-        return F.lit(row["t"]).cast("timestamp")
+    @cached_property
+    def last_run(self) -> DataFrame:
+        """One row, ``last_run``: the latest landing time of any table.
+
+        Attached to other tables by a cross join with this single row, which
+        Spark broadcasts; no value passes through the driver.
+        """
+        return self.runs.agg(F.max("run_at").alias("last_run"))
+
+    def _with_last_run(self, df: DataFrame) -> DataFrame:
+        return df.crossJoin(F.broadcast(self.last_run))
 
     # -- enrichment -----------------------------------------------------------
+    @cached_property
+    def date_flags(self) -> DataFrame:
+        """Per sales week: true if any current row says true, false if some say false."""
+        return (self.current_sales.groupBy("store_date")
+                .agg(F.max("is_holiday").alias("is_holiday")))
+
     @cached_property
     def store_week_context(self) -> DataFrame:
-        """Per store-week with current sales: its current context and store attributes.
+        """Per store-week with current sales: current context, store attributes and date flag.
 
-        ``has_context`` tells a matched context row with null values from no match.
+        Built at store-week grain, where a store has at most one row per week, so
+        the join to stores on ``store_id`` alone cannot concentrate a large store's
+        department rows in one task. ``has_context`` / ``has_store`` tell a
+        matched row with null values from no match.
         """
         weeks = self.current_sales.select(*STORE_WEEK).distinct()
         ctx = self.current_context.select(
@@ -130,14 +154,20 @@ class Warehouse:
             "store_id", "store_type", "store_size", F.lit(True).alias("has_store"))
         return (weeks.join(ctx, STORE_WEEK, "left")
                 .join(stores, "store_id", "left")
+                .join(self.date_flags, "store_date", "left")
                 .fillna(False, subset=["has_context", "has_store"]))
 
     @cached_property
     def enriched_full(self) -> DataFrame:
-        """Current sales with every store-week attribute, before column selection."""
+        """Current sales with every store-week attribute, before column selection.
+
+        The store-week side has one row per store-week; hot store-weeks of the
+        sales side are split by department (``spread_join``).
+        """
         sales = self.current_sales.select(
-            *SALES_KEY, "store_weekly_sales", "is_holiday", "landed_at", "source_file", "first_landed_at")
-        return (sales.join(self.store_week_context, STORE_WEEK, "left")
+            *SALES_KEY, F.col("store_weekly_sales"), F.col("is_holiday").alias("sales_is_holiday"),
+            "landed_at", "source_file", "first_landed_at")
+        return (spread_join(sales, self.store_week_context, STORE_WEEK, ["dept_id"], "left")
                 .withColumn("date_id", date_key("store_date"))
                 .fillna(False, subset=["has_context", "has_store"]))
 
@@ -145,59 +175,117 @@ class Warehouse:
     def enrich_sales(self) -> DataFrame:
         return self.enriched_full.select(*ENRICHED_COLUMNS)
 
+    @cached_property
+    def star(self) -> DataFrame:
+        """Current sales with context, store type and size, and the date's holiday flag."""
+        return self.enriched_full.select(*STAR_COLUMNS)
+
+    @cached_property
+    def store_weeks(self) -> DataFrame:
+        """One row per store-week of the star: summed sales and the week's shared values.
+
+        Sales are summed per store-week before the context is attached, so the
+        wide context columns never travel through the large shuffle.
+        """
+        shared = ["store_type", "store_size", "is_holiday", *CONTEXT_VALUES]
+        sums = (self.current_sales.groupBy(*STORE_WEEK)
+                .agg(F.count("*").alias("departments"),
+                     F.sum("store_weekly_sales").alias("week_sales")))
+        return (sums.join(self.store_week_context.select(*STORE_WEEK, *shared), STORE_WEEK, "left")
+                .select(*STORE_WEEK, "departments", "week_sales", *shared))
+
     # -- dimensions -------------------------------------------------------------
-    def date_dim(self, last_run: Column | None = None) -> DataFrame:
+    @cached_property
+    def date_dim(self) -> DataFrame:
         """One row per sales week of the current keys, flag collapsed, audit times set.
 
         Every run processes every key it sees, so ``update_date`` is the last run
         and ``insert_date`` the first run that held a sales row of the week.
         """
-        last_run = self.last_run() if last_run is None else last_run
-        return (self.current_sales.groupBy("store_date")
-                .agg(F.max("is_holiday").alias("is_holiday"),
-                     F.min("first_landed_at").alias("insert_date"))
-                .select(date_key("store_date").alias("date_id"), "store_date", "is_holiday",
-                        "insert_date", last_run.alias("update_date")))
-
-    def store_dim(self, last_run: Column | None = None) -> DataFrame:
-        """One row per store-department pair of the current keys, with current type and size."""
-        last_run = self.last_run() if last_run is None else last_run
+        dates = (self.current_sales.groupBy("store_date")
+                 .agg(F.max("is_holiday").alias("is_holiday"),
+                      F.min("first_landed_at").alias("insert_date")))
+        return self._with_last_run(dates).select(
+            date_key("store_date").alias("date_id"), "store_date", "is_holiday",
+            "insert_date", F.col("last_run").alias("update_date"))
+
+    @cached_property
+    def store_dim(self) -> DataFrame:
+        """One row per store-department pair of the current keys, with current type and size.
+
+        Pairs are few per store-week, so their join to stores on ``store_id``
+        carries at most the store's department count per store.
+        """
         pairs = (self.current_sales.groupBy("store_id", "dept_id")
                  .agg(F.min("first_landed_at").alias("insert_date")))
         stores = self.current_stores.select("store_id", "store_type", "store_size")
-        return (pairs.join(stores, "store_id", "left")
-                .select("store_id", "dept_id", "store_type", "store_size", "insert_date",
-                        last_run.alias("update_date")))
+        return self._with_last_run(spread_join(pairs, stores, ["store_id"], ["dept_id"], "left")).select(
+            "store_id", "dept_id", "store_type", "store_size", "insert_date",
+            F.col("last_run").alias("update_date"))
 
-    # -- star ---------------------------------------------------------------
+    # -- versioned fact -----------------------------------------------------------
     @cached_property
-    def star(self) -> DataFrame:
-        """Current sales with context, store type and size, and the date's holiday flag."""
-        return (self.enriched_full.drop("is_holiday")
-                .join(self.date_flags, "store_date", "left")
-                .select(*STAR_COLUMNS))
+    def store_week_states(self) -> DataFrame:
+        """Per sales store-week and landing time: the context and store row known then.
+
+        Context rows and store rows are events on the store-week timeline; each
+        state carries the latest of each forward (``ctx`` and ``st`` structs).
+        """
+        weeks = self.current_sales.select(*STORE_WEEK).distinct()
+        ctx_events = (self.accepted[CONTEXT].join(weeks, STORE_WEEK, "left_semi")
+                      .select(*STORE_WEEK, F.col("landed_at").alias("t"), F.lit(0).alias("kind"),
+                              "source_file", F.struct(*CONTEXT_VALUES).alias("ctx"),
+                              F.lit(None).cast(_STORE_STATE).alias("st")))
+        st_events = (self.accepted[STORES].join(weeks, "store_id")
+                     .select(*STORE_WEEK, F.col("landed_at").alias("t"), F.lit(1).alias("kind"),
+                             "source_file", F.lit(None).cast(_CTX_STATE).alias("ctx"),
+                             F.struct("store_type", "store_size").alias("st")))
+        return carry_forward(ctx_events.unionByName(st_events), STORE_WEEK, "t", ["kind", "source_file"],
+                             ["ctx", "st"])
 
     @cached_property
-    def date_flags(self) -> DataFrame:
-        """Per sales week: true if any current row says true, false if some say false."""
-        return (self.current_sales.groupBy("store_date")
-                .agg(F.max("is_holiday").alias("is_holiday")))
+    def sales_states(self) -> DataFrame:
+        """Per current sales key and landing time from its first landing: the snapshot state."""
+        keys = self.current_sales.select(*SALES_KEY)
+        sales_events = self.accepted[SALES].select(
+            *SALES_KEY, F.col("landed_at").alias("t"), F.lit(0).alias("kind"), "source_file",
+            F.struct("store_weekly_sales").alias("sale"),
+            F.lit(None).cast(_CTX_STATE).alias("ctx"), F.lit(None).cast(_STORE_STATE).alias("st"))
+        week_events = (spread_join(keys, self.store_week_states, STORE_WEEK, ["dept_id"], "inner")
+                       .select(*SALES_KEY, "t", F.lit(1).alias("kind"), F.lit(None).cast("string").alias("source_file"),
+                               F.lit(None).cast("struct<store_weekly_sales:decimal(18,2)>").alias("sale"),
+                               "ctx", "st"))
+        states = carry_forward(sales_events.unionByName(week_events), SALES_KEY, "t", ["kind", "source_file"],
+                               ["sale", "ctx", "st"])
+        return states.where(F.col("sale").isNotNull()).select(
+            *SALES_KEY, "t",
+            F.struct(F.col("st.store_size").alias("store_size"),
+                     F.col("sale.store_weekly_sales").alias("store_weekly_sales"),
+                     *[F.col(f"ctx.{c}").alias(c) for c in TRACKED if c in CONTEXT_VALUES]).alias("state"))
 
     @cached_property
-    def store_weeks(self) -> DataFrame:
-        """One row per store-week of the star: summed sales and the week's shared values.
+    def fact(self) -> DataFrame:
+        """Every version of every sales record over all runs (the published fact).
 
-        Sales are summed per store-week before the context is attached, so the
-        wide context columns never travel through the large shuffle.
+        A key gets a version at its first run and at each run where a tracked
+        value differs from the one before. ``insert_date`` is the version start;
+        ``update_date`` its end, or the last run while open.
         """
-        shared = ["store_type", "store_size", *CONTEXT_VALUES]
-        sums = (self.current_sales.groupBy(*STORE_WEEK)
-                .agg(F.count("*").alias("departments"),
-                     F.sum("store_weekly_sales").alias("week_sales")))
-        return (sums.join(self.store_week_context.select(*STORE_WEEK, *shared), STORE_WEEK, "left")
-                .join(self.date_flags, "store_date", "left")
-                .select(*STORE_WEEK, "departments", "week_sales", "store_type", "store_size",
-                        "is_holiday", *CONTEXT_VALUES))
+        versions = versions_from_states(self.sales_states, SALES_KEY, "t", "state")
+        return self._with_last_run(versions).select(
+            "store_id", "dept_id", date_key("store_date").alias("date_id"),
+            *[F.col(f"state.{c}").alias(c) for c in TRACKED],
+            "vrsn_start_date", "vrsn_end_date", F.col("vrsn_start_date").alias("insert_date"),
+            F.coalesce("vrsn_end_date", "last_run").alias("update_date"))
+
+
+_STORE_STATE = "struct<store_type:string,store_size:int>"
+
+
+_CTX_STATE = ("struct<store_temperature:decimal(6,2),fuel_price:decimal(6,3),markdown1:decimal(18,2),"
+              "markdown2:decimal(18,2),markdown3:decimal(18,2),markdown4:decimal(18,2),markdown5:decimal(18,2),"
+              "cpi:decimal(12,7),unemployment:decimal(6,3)>")
+
 
 def warehouse(raw: RawSources, as_of=None) -> Warehouse:
     return Warehouse(raw if as_of is None else raw.as_of(as_of))
