@@ -1,0 +1,21 @@
+"""Salted joins equal plain joins, also when every key is hot."""
+
+from pyspark.sql import functions as F
+
+from weekmart.operators.skew import hot_keys, spread_join
+
+
+def test_spread_join_equals_plain_join_with_hot_keys(spark):
+    # Made-up rows: key 1 holds most rows, key 3 has no match on the small side.
+    big = spark.range(0, 2000).select(
+        F.when(F.col("id") % 10 < 8, 1).otherwise(F.col("id") % 3 + 1).alias("k"), F.col("id").alias("d"))
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2")], "k long, v string")
+    plain = sorted(map(tuple, big.join(small, "k", "left").collect()), key=repr)
+    for hot_rows in (10, 100, 10_000):
+        salted = sorted(map(tuple, spread_join(big, small, ["k"], ["d"], "left", hot_rows=hot_rows)
+                            .select("k", "d", "v").collect()), key=repr)
+        assert salted == plain
+    key_one_rows = big.where("k = 1").count()
+    expected_splits = -(-key_one_rows // 100)
+    assert hot_keys(big, ["k"], 100).where("k = 1").first()["_spread_salts"] == expected_splits
+    assert hot_keys(big, ["k"], 10_000).count() == 0
