@@ -15,14 +15,19 @@ from weekmart.sources.tables import TABLES
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, datetime.datetime):
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None) if v.tzinfo else v
     return v
 
 
+def _order(row):
+    # Floats differ in their last bits between engines, so order rows by a coarse form of them.
+    return repr(tuple(float(f"{v:.4g}") if isinstance(v, float) else v for v in row))
+
+
 def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
@@ -44,8 +49,15 @@ def utc(spark):
 def test_job_matches_reference_sql(spark, utc, data_dir, folder_name, name):
     folder = os.path.join(data_dir, folder_name)
     df = getattr(jobs, name)(spark, folder)
-    got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_order)
     res = _duck(folder).execute(reference_sql(name))
-    want = sorted((tuple(_norm(x) for x in r) for r in res.fetchall()), key=repr)
+    want = sorted((tuple(_norm(x) for x in r) for r in res.fetchall()), key=_order)
     assert [c[0] for c in res.description] == df.columns
-    assert got == want
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert len(g) == len(w)
+        for a, b in zip(g, w):
+            if isinstance(a, float) and isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (g, w)
+            else:
+                assert a == b, (g, w)

@@ -149,10 +149,11 @@ def cpi_nulls_in_sales_range(wh: Warehouse) -> DataFrame:
         F.count_if(F.col("unemployment").isNull()).alias("null_unemployment_rows"),
         F.min(F.when(null_cpi, F.col("store_date"))).alias("first_null_cpi_date"),
         F.max(F.when(null_cpi, F.col("store_date"))).alias("last_null_cpi_date"))
-    span = wh.current_sales.agg(F.min("store_date").alias("_lo"), F.max("store_date").alias("_hi"))
-    weeks = (wh.current_context.where(F.col("cpi").isNull()).crossJoin(F.broadcast(span))
-             .agg(F.count_if(F.col("store_date").between(F.col("_lo"), F.col("_hi"))).alias("context_null_cpi_weeks")))
-    return rows.crossJoin(weeks)
+    first = wh.current_sales.agg(F.min("store_date")).scalar()
+    last = wh.current_sales.agg(F.max("store_date")).scalar()
+    weeks = (wh.current_context.where(F.col("cpi").isNull() & F.col("store_date").between(first, last))
+             .agg(F.count("*")))
+    return rows.withColumn("context_null_cpi_weeks", weeks.scalar())
 
 
 def duplicate_keys_detail(wh: Warehouse) -> DataFrame:

@@ -163,8 +163,8 @@ def holiday_flag_conflicts(wh: Warehouse) -> DataFrame:
     weeks = holiday_conflict_rows(wh).agg(F.count("*").alias("conflict_store_weeks"))
     dates = (holiday_flag_groups(wh).groupBy("store_date")
              .agg(F.sum("true_rows").alias("t"), F.sum("false_rows").alias("f"))
-             .agg(F.count_if((F.col("t") > 0) & (F.col("f") > 0)).alias("conflict_dates")))
-    return weeks.crossJoin(dates)
+             .agg(F.count_if((F.col("t") > 0) & (F.col("f") > 0))))
+    return weeks.withColumn("conflict_dates", dates.scalar())
 
 
 def store_week_coverage(wh: Warehouse) -> DataFrame:

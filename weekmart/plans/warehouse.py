@@ -122,13 +122,13 @@ class Warehouse:
     def last_run(self) -> DataFrame:
         """One row, ``last_run``: the latest landing time of any table.
 
-        Attached to other tables by a cross join with this single row, which
-        Spark broadcasts; no value passes through the driver.
+        Attached to other tables as a scalar subquery, which Spark evaluates
+        once and inlines; no value passes through the driver.
         """
         return self.runs.agg(F.max("run_at").alias("last_run"))
 
     def _with_last_run(self, df: DataFrame) -> DataFrame:
-        return df.crossJoin(F.broadcast(self.last_run))
+        return df.withColumn("last_run", self.last_run.scalar())
 
     # -- enrichment -----------------------------------------------------------
     @cached_property

@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+_LOCAL_DIRS: dict[int, str] = {}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared folder for written tables.
@@ -29,9 +31,13 @@ def shared_dir(spark: SparkSession) -> str:
     if conf:
         return conf.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="weekmart-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-        spark.sparkContext.setCheckpointDir(path)
+        # The setting cannot change on a running session, so a local session keeps
+        # the folder it was given on first use for the rest of its life.
+        path = _LOCAL_DIRS.get(id(spark.sparkContext))
+        if path is None:
+            path = tempfile.mkdtemp(prefix="weekmart-")
+            spark.sparkContext.setCheckpointDir(path)
+            _LOCAL_DIRS[id(spark.sparkContext)] = path
         return path
     raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder; jobs write their tables there")
 
