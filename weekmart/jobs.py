@@ -300,6 +300,10 @@ def sales_by_department(spark: SparkSession, base: str) -> DataFrame:
     return reports.sales_by_department(warehouse(spark, base))
 
 
+def department_share_by_type(spark: SparkSession, base: str) -> DataFrame:
+    return reports.department_share_by_type(warehouse(spark, base))
+
+
 def markdowns_by_year(spark: SparkSession, base: str) -> DataFrame:
     return reports.markdowns_by_year(warehouse(spark, base))
 

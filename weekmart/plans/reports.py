@@ -82,6 +82,22 @@ def sales_by_type_size(wh: Warehouse) -> DataFrame:
             .select("grouping", "store_type", "size_band", "sales_rows", "total_sales", "mean_sales"))
 
 
+def department_share_by_type(wh: Warehouse) -> DataFrame:
+    """Each department's share of its store type's sales, to compare assortment across types.
+
+    The window over store type runs on the aggregated (type, department) rows,
+    whose count is bounded by the store-type and department dimensions.
+    """
+    per_dept = (wh.star.groupBy("store_type", "dept_id")
+                .agg(F.count_distinct("store_id").alias("stores"), F.count("*").alias("sales_rows"),
+                     F.sum("store_weekly_sales").cast(TOTAL).alias("total_sales")))
+    type_total = F.sum("total_sales").over(Window.partitionBy("store_type")).cast(TOTAL)
+    return (per_dept.withColumn("type_total_sales", type_total)
+            .withColumn("share", F.when(F.col("type_total_sales") != 0,
+                                        F.col("total_sales").cast("double") / F.col("type_total_sales").cast("double")))
+            .select("store_type", "dept_id", "stores", "sales_rows", "total_sales", "type_total_sales", "share"))
+
+
 def _rank_order(total: str, tie: str) -> list[Column]:
     return [F.col(total).desc_nulls_last(), F.col(tie).asc()]
 
