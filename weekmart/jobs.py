@@ -308,6 +308,10 @@ def markdowns_by_year(spark: SparkSession, base: str) -> DataFrame:
     return reports.markdowns_by_year(warehouse(spark, base))
 
 
+def markdown_coverage_by_year(spark: SparkSession, base: str) -> DataFrame:
+    return reports.markdown_coverage_by_year(warehouse(spark, base))
+
+
 def fuel_price_by_year(spark: SparkSession, base: str) -> DataFrame:
     return reports.fuel_price_by_year(warehouse(spark, base))
 

@@ -182,6 +182,23 @@ def markdowns_by_year(wh: Warehouse) -> DataFrame:
     return out.withColumn("markdown_total", all_md.cast(TOTAL))
 
 
+def markdown_coverage_by_year(wh: Warehouse) -> DataFrame:
+    """Per year, how many store-weeks carry each markdown and what share of store-weeks that is.
+
+    Markdowns start well after the first sales week, and the markdown totals
+    read a missing markdown as zero; this report shows how much of each year
+    those totals actually cover. A store-week with no context row counts as
+    having no markdowns.
+    """
+    counts = [F.count(m).alias(f"{m}_weeks") for m in MARKDOWNS]
+    any_md =F.count(F.when(F.greatest(*[F.col(m).isNotNull().cast("int") for m in MARKDOWNS]) == 1, 1))
+    out = wh.store_weeks.groupBy(F.year("store_date").alias("year")).agg(
+        F.count("*").alias("store_weeks"), *counts, any_md.alias("any_markdown_weeks"))
+    shares = [(F.col(f"{m}_weeks") / F.col("store_weeks")).alias(f"{m}_share") for m in MARKDOWNS]
+    return out.select("year", "store_weeks", *[f"{m}_weeks" for m in MARKDOWNS], "any_markdown_weeks", *shares,
+                      (F.col("any_markdown_weeks") / F.col("store_weeks")).alias("any_markdown_share"))
+
+
 def fuel_price_by_year(wh: Warehouse) -> DataFrame:
     return wh.store_weeks.groupBy(F.year("store_date").alias("year")).agg(
         F.count("fuel_price").alias("priced_weeks"),
