@@ -16,7 +16,7 @@ def components(edges: DataFrame) -> DataFrame:
     until only stars remain; the number of turns grows with the logarithm of the
     longest chain. Each turn is written to the shared folder.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     seen = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

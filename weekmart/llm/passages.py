@@ -20,6 +20,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weekmart.llm.tallies import Totals, in_chunks, tally, with_totals
 from weekmart.llm.words import Words, read_words
@@ -65,11 +66,12 @@ def _least_owner(codes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.
     return codes[first], np.minimum.reduceat(owners, first) if len(first) else owners
 
 
-def without_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, width: int = 50, layout: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove from each text every window of words that an earlier document holds.
 
-    `docs` has doc_id and text. Returns doc_id, n_words, n_removed and text: the kept
-    words joined by one space.
+    `docs` has doc_id and text. Returns doc_id, n_words, n_removed, text (the kept words
+    joined by one space) and `carried`, a struct of the columns to `carry` along. With
+    `layout`, texts that lose nothing stay as they are.
     """
 
     def anchors(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -105,10 +107,14 @@ def without_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
                 left = int(keep[a:b].sum())
                 n_words.append(b - a)
                 n_removed.append(b - a - left)
+                if layout and left == b - a:
+                    kept.append(table["text"][words.first_row + i].as_py())
+                    continue
                 kept.append(b" ".join(own if left == b - a else compress(own, keep[a:b])).decode())
-        yield pa.table({"doc_id": table["doc_id"].cast(pa.int64()), "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()), "text": pa.array(kept, pa.string())})
+        yield pa.table({"doc_id": table["doc_id"].cast(pa.int64()), "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()), "text": pa.array(kept, pa.string()), "carried": table["carried"]})
 
-    chunked, chunks = in_chunks(docs.select("doc_id", "text"))
+    carried = F.struct(*carry) if carry else F.lit(None).cast("struct<none:int>")
+    chunked, chunks = in_chunks(docs.select("doc_id", "text", carried.alias("carried")))
     shared = tally(chunked, chunks, anchors, np.add, least=2)
     first = tally(chunked, chunks, windows, np.minimum, given=shared)
-    return with_totals(chunked, first, remove, "doc_id long, n_words long, n_removed long, text string")
+    return with_totals(chunked, first, remove, f"doc_id long, n_words long, n_removed long, text string, carried {chunked.schema['carried'].dataType.simpleString()}")

@@ -7,10 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekmart.llm.language_model import score_texts
 from weekmart.llm.mixing import words_taken
+from weekmart.llm.neighbours import nearest
 from weekmart.llm.packing import pack
 from weekmart.llm.passages import without_repeated_passages
 from weekmart.llm.shingle_join import near_duplicates
+from weekmart.llm.text_search import similar_documents
+from weekmart.llm.toxicity import toxic_documents
+from weekmart.llm.url_filter import judge
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -42,3 +47,31 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """All documents as token sequences of power-of-two lengths up to 4096."""
     pieces = pack(_table(spark, base, "documents"), tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest other vectors, by inner product, of every 20th vector."""
+    vectors = _table(spark, base, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = nearest(vectors, vectors.where("id % 20 = 0"), k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents are toxic, learned from the labelled ones."""
+    return toxic_documents(_table(spark, base, "documents"), _table(spark, base, "labels"))
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, and by which rule."""
+    rules = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
+    return judge(_table(spark, base, "pages"), spark.createDataFrame(rules, "rule string, verdict string"))
+
+
+def text_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Each text's log probability by a model of four fifths of the documents."""
+    return score_texts(_table(spark, base, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
+
+
+def search_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The ten best matches, by BM25, for every hundredth document."""
+    return similar_documents(_table(spark, base, "documents"), F.col("doc_id") % 100 == 0, k=10)

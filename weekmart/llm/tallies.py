@@ -22,20 +22,22 @@ LEAST_CHUNKS = 96
 Tally = tuple[np.ndarray, np.ndarray]
 
 
-def in_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, int]:
+def in_chunks(docs: DataFrame) -> tuple[DataFrame, int]:
     """`docs` with column `chunk`, about `CHUNK_BYTES` of text each, and the number of chunks."""
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = max(LEAST_CHUNKS, -(-size // CHUNK_BYTES))
-    return docs.withColumn("chunk", F.pmod(F.xxhash64(key), F.lit(chunks)).cast("int")), chunks
+    return docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int")), chunks
 
 
-def tally(chunked: DataFrame, chunks: int, codes_of: Callable[..., Tally], combine: np.ufunc, given: DataFrame | None = None, least: int | None = None) -> DataFrame:
+def tally(chunked: DataFrame, chunks: int, codes_of: Callable[..., Tally], combine: np.ufunc, given: DataFrame | None = None, least: int | None = None,
+          summary: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> DataFrame:
     """Combine one value per distinct code over all chunks.
 
     `codes_of` takes a chunk's rows (and, with `given`, that chunk's earlier `Totals`)
     and returns its distinct codes in ascending order and their values. The result
     holds, per chunk and code range, the chunk's codes and their combined values,
-    without those below `least`.
+    without those below `least`. `summary` takes the distinct codes of a range with their
+    combined values; `summed` adds up what it returns.
     """
     ranges = min(chunks, 4096)
     edges = np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)
@@ -60,14 +62,19 @@ def tally(chunked: DataFrame, chunks: int, codes_of: Callable[..., Tally], combi
         order = np.argsort(codes)
         ordered = codes[order]
         first = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+        distinct = combine.reduceat(values[order], np.flatnonzero(first))
         totals = np.empty_like(values)
-        totals[order] = combine.reduceat(values[order], np.flatnonzero(first))[np.cumsum(first) - 1]
+        totals[order] = distinct[np.cumsum(first) - 1]
+        sums = [None] * len(table)
+        if summary:
+            sums[0] = summary(ordered[first], distinct).tobytes()
         kept = [np.ones(len(x), bool) if least is None else x >= least for x in np.split(totals, ends)]
         return pa.table({
             "part": table["part"],
             "chunk": table["chunk"],
             "codes": pa.array([x[k].tobytes() for x, k in zip(np.split(codes, ends), kept, strict=True)], pa.binary()),
             "totals": pa.array([x[k].tobytes() for x, k in zip(np.split(totals, ends), kept, strict=True)], pa.binary()),
+            "summary": pa.array(sums, pa.binary()),
         })
 
     schema = "part int, chunk int, codes binary, totals binary"
@@ -75,7 +82,12 @@ def tally(chunked: DataFrame, chunks: int, codes_of: Callable[..., Tally], combi
         sent = chunked.groupBy("chunk").applyInArrow(lambda table: pa.concat_tables(split(table)), schema)
     else:
         sent = with_totals(chunked, given, split, schema)
-    return sent.groupBy("part").applyInArrow(combined, schema)
+    return sent.groupBy("part").applyInArrow(combined, f"{schema}, summary binary")
+
+
+def summed(tallies: DataFrame) -> np.ndarray:
+    """The sum of the ranges' summaries, at most 4096 short rows."""
+    return sum(np.frombuffer(r.summary, np.int64) for r in tallies.where("summary is not null").select("summary").collect())
 
 
 class Totals:

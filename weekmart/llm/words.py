@@ -17,8 +17,13 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 21
 WHITE_SPACE = b" \t\n\v\f\r"
 
-_IS_WORD = np.ones(256, dtype=bool)
-_IS_WORD[list(WHITE_SPACE)] = False
+PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalpha())
+
+
+def _inside(separators: bytes) -> np.ndarray:
+    table = np.ones(256, dtype=bool)
+    table[list(separators)] = False
+    return table
 
 
 def mix(codes: np.ndarray) -> np.ndarray:
@@ -86,11 +91,12 @@ class Words(NamedTuple):
         return _running_codes(self.codes, self.rows[:-1], self.rows[1:], _IN_WINDOW)
 
 
-def read_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[Words]:
+def read_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False, separators: bytes = WHITE_SPACE) -> Iterator[Words]:
     """Words of each text, in slices of about two megabytes; a null text has no words.
 
-    With `lower`, the letters A-Z get the codes of a-z.
+    With `lower`, the letters A-Z get the codes of a-z. Words end at `separators`.
     """
+    inside = _inside(separators)
     chunks = texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]
     row = 0
     for chunk in chunks:
@@ -103,13 +109,13 @@ def read_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterat
         begin = 0
         while begin < len(chunk):
             end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + SLICE_BYTES, side="right")) - 1)
-            yield _slice(row + begin, data[offsets[begin] : offsets[end]], offsets[begin : end + 1] - offsets[begin], lower)
+            yield _slice(row + begin, data[offsets[begin] : offsets[end]], offsets[begin : end + 1] - offsets[begin], lower, inside)
             begin = end
         row += len(chunk)
 
 
-def _slice(first_row: int, text: np.ndarray, offsets: np.ndarray, lower: bool) -> Words:
-    inside = _IS_WORD[text]
+def _slice(first_row: int, text: np.ndarray, offsets: np.ndarray, lower: bool, is_word: np.ndarray) -> Words:
+    inside = is_word[text]
     edge = np.zeros(len(text) + 1, dtype=bool)
     edge[offsets] = True
     before = np.concatenate([[False], inside])
