@@ -27,7 +27,7 @@ CLASSES = 32
 END_CLASS = CLASSES - 1
 SLOTS = 1 << 13
 FEATURES = 3
-BATCH = 4096
+BATCH = 1024
 RATE = 0.3
 ROUNDS = 2
 _CLASS_BITS = np.uint64(CLASSES - 1)
