@@ -112,7 +112,8 @@ def mix_sources(streams: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
     begin = F.col("block") * block_words
     first = F.greatest("start", begin)
     words = F.least(F.col("end"), begin + F.col("words")) - first
-    return (parts.join(output_slots(sources, block_words, seed), ["place", "block"])
+    # Slots come from a few source rows, so Spark would take them for a small table.
+    return (parts.join(output_slots(sources, block_words, seed).hint("merge"), ["place", "block"])
             .select("shard", "slot", "place", "start", "doc_id", (first - F.col("start")).alias("first"), words.alias("words")).where("words > 0"))
 
 
@@ -123,7 +124,7 @@ def words_taken(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repe
     """
     streams = stored(document_streams(docs, weights, most_repeats), "mix-streams")
     taken = mix_sources(streams).groupBy("place", "start").agg(F.sum("words").alias("taken"))
-    return (streams.join(taken, ["place", "start"], "left")
+    return (streams.join(taken.hint("merge"), ["place", "start"], "left")
             .select("doc_id", "size", "source_size", "target", F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).alias("taken")))
 
 
