@@ -21,7 +21,7 @@ def test_pieces_give_back_each_documents_ids(spark):
 
     tokenizer = Tokenizer.from_file(TOKENIZER)
     rng = random.Random(1)
-    words = ["The", "don't", "naïve", "İstanbul", "ΣΑΣ", "x1234", "é", "́a", "a b", "c d", "<|endoftext|>x", "#!?", "日本語", "\x1cq", "'s", "ﬁ", "´ ́"]
+    words = ["The", "don't", "naïve", "A.b.", "x.́y", "<|ENDoftext|>", "a,́", "re-Do", "it'S", "(É)", "a…", "İstanbul", "ΣΑΣ", "x1234", "é", "́a", "a b", "c d", "<|endoftext|>x", "#!?", "日本語", "\x1cq", "'s", "ﬁ", "´ ́"]
     rows = [(i, "".join(rng.choice(words) + rng.choice([" ", "\n", "  ", "\t"]) for _ in range(rng.randrange(400)))) for i in range(40)]
     rows += [(100, None), (101, ""), (102, " \n"), (103, "word " * 9000), (None, "no id")]
     pieces = defaultdict(list)

@@ -5,8 +5,9 @@ length as fit, then one for each binary digit of the rest. Every piece is a sequ
 its own, so no sequence crosses documents and none is padded; batches are drawn from
 the bucket of sequences of one length.
 
-Tokenizing goes word by word: the tokenizer never joins characters across white space,
-so each distinct word of a few megabytes of text is encoded once.
+Tokenizing goes word by word: the tokenizer lowers case and never joins characters across
+white space, nor letters with marks such as a full stop, so a task encodes each distinct
+word once.
 
 Odd rows: a null text is an empty one, which packs as its end id alone. Repeated rows
 are packed each.
@@ -15,19 +16,32 @@ are packed each.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekmart.llm.words import Words, read_words
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 2_000_000
+# Marks that a letter a-z never shares a token with. Not the apostrophe, as in don't, nor
+# those in the names of special tokens.
+MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
+SPECIAL = "<|"
+
+
+def _words(texts: pa.Array) -> Iterator[Words]:
+    """Words as the tokenizer sees them; case counts only near special tokens."""
+    special = pc.any(pc.match_substring(texts, SPECIAL)).as_py()
+    yield from read_words(texts, lower=not special, marks=MARKS)
 
 
 class WordEncoder:
-    """Token ids of words, remembering those seen before."""
+    """Token ids of words, remembering those seen before in arrays sorted by word code."""
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
@@ -36,37 +50,46 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[int, int] = {}
-        self.ids, self.ends = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+        self.codes, self.ids = np.zeros(0, np.uint64), np.zeros(1, np.uint32)
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _learn(self, words: Words, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode the words at places `first`; where their ids start and how many they are."""
+        text = words.text.tobytes()
+        batch = [text[a:b].decode() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        starts = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())])
+        return starts, sizes
 
     def encode(self, words: Words, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows, each closed by `end_id`, and each row's first id."""
-        if len(self.places) > REMEMBERED_WORDS:
+        if len(self.codes) > REMEMBERED_WORDS:
             self.forget()
-        codes, at, which = np.unique(words.codes, return_index=True, return_inverse=True)
-        places = np.array([self.places.get(c, -1) for c in codes.tolist()], dtype=np.int64)
-        new = np.flatnonzero(places < 0)
-        if len(new):
-            text = words.text.tobytes()
-            batch = [text[a:b].decode() for a, b in zip(words.starts[at[new]].tolist(), words.ends[at[new]].tolist(), strict=True)]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-            places[new] = len(self.places) + np.arange(len(new))
-            self.places.update(zip(codes[new].tolist(), places[new].tolist(), strict=True))
-            self.ids.append(np.array([i for ids in found for i in ids], dtype=np.uint32))
-            self.ends.append(self.ends[-1][-1] + np.cumsum([len(ids) for ids in found]))
-            self.ids, self.ends = [np.concatenate(self.ids)], [np.concatenate(self.ends)]
-        known, ends = self.ids[0], self.ends[0]
-        places = places[which]
-        # One place more after each row's words, for its end id.
-        order = np.insert(places, words.rows[1:], -1)
-        sizes = np.where(order < 0, 1, ends[order + 1] - ends[order])
-        firsts = np.concatenate([[0], np.cumsum(sizes)])
-        source = np.arange(firsts[-1]) + np.repeat(np.where(order < 0, 0, ends[order]) - firsts[:-1], sizes)
-        closing = firsts[:-1][order < 0]
-        source[closing] = 0
-        ids = known[source] if len(known) else np.zeros(len(source), np.uint32)
-        ids[closing] = end_id
-        return ids, np.concatenate([[0], closing + 1])
+        self.ids[0] = end_id
+        codes, first, which = np.unique(words.codes, return_index=True, return_inverse=True)
+        at = np.searchsorted(self.codes, codes)
+        known = np.append(self.codes, np.uint64(0))[at] == codes
+        known[at == len(self.codes)] = False
+        # The last entry stands for the end of a row, whose single id is kept first.
+        starts, sizes = np.zeros(len(codes) + 1, np.int64), np.ones(len(codes) + 1, np.int64)
+        old, new = np.flatnonzero(known), np.flatnonzero(~known)
+        starts[old], sizes[old] = self.starts[at[old]], self.sizes[at[old]]
+        starts[new], sizes[new] = self._learn(words, first[new])
+        self.codes = np.insert(self.codes, at[new], codes[new])
+        self.starts, self.sizes = np.insert(self.starts, at[new], starts[new]), np.insert(self.sizes, at[new], sizes[new])
+        order = np.insert(which, words.rows[1:], len(codes))
+        count = sizes[order]
+        ends = np.cumsum(count)
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(starts[order] - ends + count, count)]
+        return ids, np.concatenate([[0], ends[words.rows[1:] + np.arange(len(words.rows) - 1)]])
+
+
+@cache
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return WordEncoder(path)
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -79,15 +102,15 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = 4096, end_id: int = 2)
     """Pack `docs` (doc_id, text) into sequences of at most `longest` ids, a power of two.
 
     `tokenizer` is the path of a tokenizer file whose tokens never span white space,
-    readable on every executor. Returns doc_id, start (ids of the document before the
+    readable on every executor; it must lower case and keep letters and marks apart. Returns doc_id, start (ids of the document before the
     piece), length, doc_tokens, sequence_id, offset (always 0) and ids, the piece's ids as
     little-endian unsigned 32-bit numbers.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = _encoder(tokenizer)
         for batch in batches:
-            for words in read_words(batch["text"]):
+            for words in _words(batch["text"]):
                 ids, rows = encoder.encode(words, end_id)
                 raw = ids.astype("<u4").tobytes()
                 out = [(words.first_row + i, at, length, end - begin, begin)

@@ -91,12 +91,17 @@ class Words(NamedTuple):
         return _running_codes(self.codes, self.rows[:-1], self.rows[1:], _IN_WINDOW)
 
 
-def read_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False, separators: bytes = WHITE_SPACE) -> Iterator[Words]:
+def read_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False, separators: bytes = WHITE_SPACE, marks: bytes = b"") -> Iterator[Words]:
     """Words of each text, in slices of about two megabytes; a null text has no words.
 
-    With `lower`, the letters A-Z get the codes of a-z. Words end at `separators`.
+    With `lower`, the letters A-Z get the codes of a-z. Words end at `separators`; one
+    also ends between a letter a-z or A-Z and one of `marks`, which stay words.
     """
     inside = _inside(separators)
+    kinds = np.zeros(256, dtype=np.uint8)
+    if marks:
+        kinds[[b for b in range(128) if chr(b).isalpha()]] = 1
+        kinds[list(marks)] = 2
     chunks = texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]
     row = 0
     for chunk in chunks:
@@ -109,15 +114,18 @@ def read_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False, separator
         begin = 0
         while begin < len(chunk):
             end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + SLICE_BYTES, side="right")) - 1)
-            yield _slice(row + begin, data[offsets[begin] : offsets[end]], offsets[begin : end + 1] - offsets[begin], lower, inside)
+            yield _slice(row + begin, data[offsets[begin] : offsets[end]], offsets[begin : end + 1] - offsets[begin], lower, inside, kinds if marks else None)
             begin = end
         row += len(chunk)
 
 
-def _slice(first_row: int, text: np.ndarray, offsets: np.ndarray, lower: bool, is_word: np.ndarray) -> Words:
+def _slice(first_row: int, text: np.ndarray, offsets: np.ndarray, lower: bool, is_word: np.ndarray, kinds: np.ndarray | None) -> Words:
     inside = is_word[text]
     edge = np.zeros(len(text) + 1, dtype=bool)
     edge[offsets] = True
+    if kinds is not None:
+        kind = kinds[text]
+        edge[1:-1] |= kind[1:] * kind[:-1] == 2
     before = np.concatenate([[False], inside])
     after = np.concatenate([inside, [False]])
     starts = np.flatnonzero(after & (~before | edge))
