@@ -31,12 +31,12 @@ class Page(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.title, self.meta, self.links, self.parts = "", {}, [], []
+        self.title, self.meta, self.links = "", {}, []
+        self.lines: list[list[str]] = [[]]
         self.hidden, self.in_title = 0, False
         self.feed(html)
         self.close()
-        lines = (re.sub(r"\s+", " ", line).strip() for line in "".join(self.parts).split("\n"))
-        self.text = "\n".join(line for line in lines if line)
+        self.text = "\n".join(line for parts in self.lines if (line := " ".join("".join(parts).split())))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         fields = dict(attrs)
@@ -46,19 +46,19 @@ class Page(HTMLParser):
             self.meta[name] = fields.get("content")
         self.links += [{"path": f"{tag.upper()}@/{name}", "url": value} for name, value in attrs if name in ADDRESSES and value]
         if tag in BLOCKS:
-            self.parts.append("\n")
+            self.lines.append([])
 
     def handle_endtag(self, tag: str) -> None:
         self.hidden = max(0, self.hidden - (tag in HIDDEN))
         self.in_title = self.in_title and tag != "title"
         if tag in BLOCKS:
-            self.parts.append("\n")
+            self.lines.append([])
 
     def handle_data(self, data: str) -> None:
         if self.in_title:
             self.title += data
         if not self.hidden:
-            self.parts.append(re.sub(r"\s+", " ", data))
+            self.lines[-1].append(data)
 
 
 def digest(block: bytes) -> str:
