@@ -3,13 +3,16 @@
 from datetime import datetime, timezone
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from weekmart.operators.history import as_of, classify_changes, scd1_upsert, scd2_merge
 from weekmart.plans import refresh
+from weekmart.plans.versions import merge_sales_delivery
 from weekmart.plans.warehouse import FACT_COLUMNS, Warehouse
 from weekmart.sources.tables import RawSources
 from weekmart.sources.workspace import new_run_dir
+from weekmart.streaming.deliveries import landed_sources, refresh_batch, to_envelopes
 
 RAW_TS = "source_file string, landed_at timestamp"
 
@@ -75,7 +78,7 @@ def test_one_pass_versions_follow_the_deliveries(spark):
 def test_run_by_run_refresh_equals_one_pass_and_replay_changes_nothing(spark):
     raw = made_up_sources(spark)
     dest = new_run_dir(spark, "refresh-test")
-    first = refresh.refresh_runs(spark, raw, dest, max_runs=2)
+    first = refresh.refresh_runs(spark, raw.as_of(F.lit(ts(2)).cast("timestamp")), dest)
     assert first.count() > 0
     done = refresh.refresh_runs(spark, raw, dest)
     assert _rows(done) == _rows(Warehouse(raw).fact)
@@ -85,13 +88,48 @@ def test_run_by_run_refresh_equals_one_pass_and_replay_changes_nothing(spark):
 def test_a_half_written_run_is_redone(spark):
     raw = made_up_sources(spark)
     dest = new_run_dir(spark, "resume-test")
-    refresh.refresh_runs(spark, raw, dest, max_runs=2)
+    refresh.refresh_runs(spark, raw.as_of(F.lit(ts(2)).cast("timestamp")), dest)
     runs = refresh.run_times(raw)
-    refresh.apply_run(spark, raw, dest, 2, runs[2], 1, commit=False)
+    refresh.apply_run(spark, raw, dest, runs[2], refresh.committed_runs(spark, dest)[-1], commit=False)
     assert len(refresh.committed_runs(spark, dest)) == 2
     assert _rows(refresh.refresh_runs(spark, raw, dest)) == _rows(Warehouse(raw).fact)
 
 
+def test_a_second_rebuild_in_one_folder_keeps_each_version_once(spark):
+    raw = made_up_sources(spark)
+    dest = new_run_dir(spark, "rebuild-test")
+    refresh.rebuild_warehouse(Warehouse(raw.as_of(F.lit(ts(5)).cast("timestamp"))), dest)
+    assert _rows(refresh.rebuild_warehouse(Warehouse(raw), dest)) == _rows(Warehouse(raw).fact)
+    aside = spark.read.parquet(f"{dest}/quarantine/run=1/dept_weekly")
+    assert [str(r["store_weekly_sales"]) for r in aside.orderBy("store_weekly_sales").collect()] == ["8.00", "9.00"]
+    with pytest.raises(ValueError, match="not after the last committed run"):
+        refresh.rebuild_warehouse(Warehouse(raw), dest)
+
+
+def test_a_landing_time_split_over_batches_is_one_run(spark):
+    raw = made_up_sources(spark)
+    work = new_run_dir(spark, "stream-test")
+    run = refresh_batch(f"{work}/warehouse", f"{work}/landed")
+    batches = [to_envelopes(df.where(F.col("landed_at") == F.lit(ts(day)).cast("timestamp")), table)
+               for day in (1, 2, 4, 5, 6) for table, df in raw.by_name().items()]
+    for i, batch in enumerate(batches):
+        run(batch, i)
+    run(batches[-2], len(batches) - 2)  # repeated after a stop
+    fact = refresh.refresh_runs(spark, landed_sources(spark, f"{work}/landed"), f"{work}/warehouse")
+    assert _rows(fact) == _rows(Warehouse(raw).fact)
+    with pytest.raises(ValueError, match="was committed"):
+        run(batches[1], len(batches))
+
+
+def test_a_merge_not_after_the_history_is_rejected(spark):
+    raw = made_up_sources(spark)
+    history = Warehouse(raw.before(F.lit(ts(6)).cast("timestamp"))).fact
+    t = refresh.run_times(raw)[-1]
+    assert _rows(merge_sales_delivery(history, raw, t)) == _rows(Warehouse(raw).fact)
+    with pytest.raises(ValueError, match="not after the last run"):
+        merge_sales_delivery(Warehouse(raw).fact, raw, t)
+
+
 def test_as_of_reads_a_past_state(spark):
     raw = made_up_sources(spark)
     fact = Warehouse(raw).fact

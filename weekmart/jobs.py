@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from weekmart.plans import deliveries, profiling, quality, refresh, reports, versions
 from weekmart.plans.warehouse import Warehouse
 from weekmart.sources.tables import CONTEXT, SALES, STORES, load_sources
-from weekmart.sources.workspace import new_run_dir
+from weekmart.sources.workspace import new_run_dir, shared_dir
 
 # Instant at which the as-of reads look at the warehouse.
 AS_OF = datetime(2021, 1, 1, tzinfo=timezone.utc)
@@ -35,6 +35,11 @@ def warehouse(spark: SparkSession, base: str) -> Warehouse:
     return Warehouse(load_sources(spark, base))
 
 
+def _stored(spark: SparkSession, base: str, job: str) -> Warehouse:
+    """The warehouse over accepted and current rows written once, for jobs that use many layers."""
+    return warehouse(spark, base).stored(new_run_dir(spark, job))
+
+
 def _write_read(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -99,8 +104,11 @@ def store_week_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_date_dim(spark: SparkSession, base: str) -> DataFrame:
+    """Write the date dimension, with the check that each date has one holiday flag beside it."""
     wh = warehouse(spark, base)
-    return _write_read(wh.date_dim, f"{new_run_dir(spark, 'date_dim')}/date_dim")
+    dest = new_run_dir(spark, "date_dim")
+    quality.holiday_check(wh).write.parquet(f"{dest}/checks")
+    return _write_read(wh.date_dim, f"{dest}/date_dim")
 
 
 def build_store_dim(spark: SparkSession, base: str) -> DataFrame:
@@ -108,10 +116,13 @@ def build_store_dim(spark: SparkSession, base: str) -> DataFrame:
     return _write_read(wh.store_dim, f"{new_run_dir(spark, 'store_dim')}/store_dim")
 
 
-def refresh_warehouse(spark: SparkSession, base: str) -> DataFrame:
-    """Rebuild and commit the whole warehouse in a new folder; return the written fact."""
-    wh = warehouse(spark, base)
-    return refresh.rebuild_warehouse(wh, new_run_dir(spark, "warehouse"))
+def refresh_warehouse(spark: SparkSession, base: str, dest: str | None = None) -> DataFrame:
+    """Rebuild and commit the whole warehouse under ``dest``; return the written fact.
+
+    Without ``dest`` the warehouse gets a new folder. In a folder that holds one, landed
+    data no newer than its last run is rejected.
+    """
+    return refresh.rebuild_warehouse(warehouse(spark, base), dest or new_run_dir(spark, "warehouse"))
 
 
 def current_sales_fact(spark: SparkSession, base: str) -> DataFrame:
@@ -131,18 +142,21 @@ def sales_fact_year(spark: SparkSession, base: str) -> DataFrame:
 
 def detect_sales_changes(spark: SparkSession, base: str) -> DataFrame:
     wh = warehouse(spark, base)
-    return versions.detect_sales_changes(wh, versions.landed_at_of(wh.raw, CHANGES_FILE))
+    return versions.detect_sales_changes(wh, F.lit(versions.landed_at_of(wh.raw, CHANGES_FILE)).cast("timestamp"))
 
 
 def upsert_store_dim(spark: SparkSession, base: str) -> DataFrame:
     raw = load_sources(spark, base)
     return versions.upsert_store_dim(raw, F.lit(UPSERT_BEFORE).cast("timestamp"),
-                                     versions.landed_at_of(raw, UPSERT_FILE))
+                                     F.lit(versions.landed_at_of(raw, UPSERT_FILE)).cast("timestamp"))
 
 
 def merge_sales_delivery(spark: SparkSession, base: str) -> DataFrame:
     raw = load_sources(spark, base)
-    return versions.merge_sales_delivery(raw, versions.landed_at_of(raw, MERGE_FILE))
+    t = versions.landed_at_of(raw, MERGE_FILE)
+    before = Warehouse(raw.before(F.lit(t).cast("timestamp")))
+    history = _write_read(before.fact, f"{new_run_dir(spark, 'merge')}/history")
+    return versions.merge_sales_delivery(history, raw, t)
 
 
 def fact_version_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -185,9 +199,9 @@ def cpi_nulls_in_sales_range(spark: SparkSession, base: str) -> DataFrame:
 # -- profiling ---------------------------------------------------------------------
 def profile_sources(spark: SparkSession, base: str) -> DataFrame:
     """Write the profile to the shared folder, replacing the last one, and return it."""
-    dest = f"{new_run_dir(spark, 'profile')}/profile"
-    profiling.write_profile(profiling.profile_sources(warehouse(spark, base)), dest)
-    return spark.read.parquet(dest)
+    dest = f"{shared_dir(spark)}/source_profile"
+    profiling.publish_profile(profiling.profile_sources(_stored(spark, base, "profile")), dest)
+    return profiling.read_profile(spark, dest)
 
 
 def null_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -264,7 +278,7 @@ def fact_checks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, base: str) -> DataFrame:
-    return quality.quality_report(warehouse(spark, base))
+    return quality.quality_report(_stored(spark, base, "quality"))
 
 
 # -- reports -----------------------------------------------------------------------

@@ -71,24 +71,6 @@ def current_rows(accepted_rows: DataFrame, key: Sequence[str], values: Sequence[
     return accepted_rows.groupBy(*key).agg(latest).select(*key, "_cur.*")
 
 
-def first_and_current(accepted_rows: DataFrame, key: Sequence[str], values: Sequence[str],
-                      file_col: str = "source_file", ts_col: str = "landed_at") -> DataFrame:
-    """Per key: the earliest and the latest accepted row and how many files held it."""
-    return accepted_rows.groupBy(*key).agg(
-        _latest(values, ts_col, file_col, F.min).alias("first"),
-        _latest(values, ts_col, file_col, F.max).alias("current"),
-        F.count("*").alias("files"),
-    )
-
-
-def set_aside_summary(groups: DataFrame, key: Sequence[str], file_col: str = "source_file") -> DataFrame:
-    """Rows and distinct complete keys set aside, per file and reason."""
-    return (groups.where(F.col("reason").isNotNull())
-            .groupBy(file_col, "reason")
-            .agg(F.sum("rows").alias("rows"),
-                 F.sum(F.when(F.col("reason") == CONFLICT, 1).otherwise(0)).cast("long").alias("keys")))
-
-
 def set_aside_rows(staged: DataFrame, groups: DataFrame, key: Sequence[str],
                    file_col: str = "source_file") -> DataFrame:
     """The staged rows that cannot enter the warehouse, each with its reason."""

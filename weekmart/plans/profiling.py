@@ -8,6 +8,7 @@ aggregation), reshaped to rows with ``inline`` where a long form is wanted.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -258,6 +259,18 @@ def profile_sources(wh: Warehouse) -> DataFrame:
     return union_all(parts)
 
 
-def write_profile(profile: DataFrame, dest: str) -> None:
-    """Save the profile, replacing the previous one at ``dest``."""
-    profile.write.mode("overwrite").parquet(dest)
+def publish_profile(profile: DataFrame, dest: str) -> None:
+    """Write the profile under ``dest`` and make it the one that ``read_profile`` returns.
+
+    Readers see the previous profile until the new one is whole.
+    """
+    version = uuid.uuid4().hex
+    profile.write.parquet(f"{dest}/version={version}")
+    (profile.sparkSession.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("written_at"))
+     .write.mode("append").parquet(f"{dest}/_published"))
+
+
+def read_profile(spark: SparkSession, dest: str) -> DataFrame:
+    """The profile published last under ``dest``."""
+    version = spark.read.parquet(f"{dest}/_published").agg(F.max_by("version", "written_at")).first()[0]
+    return spark.read.parquet(f"{dest}/version={version}")

@@ -12,9 +12,10 @@ Scale notes
   (``store_week_context``): a store-week holds at most a few thousand department
   rows even for the busiest store, whereas joining the sales rows to stores on
   ``store_id`` alone would send a flagship store's tenth of all rows to one task.
-* The one join at department-row grain (sales to store-week attributes) is a
-  ``spread_join``: store-weeks above a row threshold are split by department,
-  so the busiest store's weeks are spread over several tasks.
+* The one join at department-row grain (sales to store-week attributes) is left to
+  adaptive execution, which splits the partitions of the busiest store's weeks.
+* ``stored`` writes the accepted and current rows once; jobs that build several
+  layers read those instead of staging the landed tables for each.
 * The versioned fact is built in one pass: context and store rows become events
   on a store-week timeline, those are joined to the sales keys, and window
   functions over each key's few events carry values forward and keep changes.
@@ -31,8 +32,8 @@ from pyspark.sql import functions as F
 
 from weekmart.functions.parsing import date_key
 from weekmart.operators.history import carry_forward, versions_from_states
+from weekmart.operators.joins import join_to_one
 from weekmart.operators.keyed import accepted, current_rows, delivery_groups
-from weekmart.operators.skew import spread_join
 from weekmart.plans.staging import KEYS, STAGERS, value_columns
 from weekmart.sources.tables import CONTEXT, SALES, STORES, TABLES, RawSources
 
@@ -72,7 +73,22 @@ class Warehouse:
     """Lazy layers of the warehouse over one view of the landed tables."""
 
     def __init__(self, raw: RawSources):
-        self.raw = raw
+        self.delivered_columns = {t: df.columns for t, df in raw.by_name().items()}
+        self.raw = raw.with_all_columns()
+
+    def stored(self, dest: str) -> Warehouse:
+        """This warehouse over its accepted and current rows as written under ``dest``."""
+        def written(df: DataFrame, name: str) -> DataFrame:
+            df.write.mode("overwrite").parquet(f"{dest}/{name}")
+            return df.sparkSession.read.parquet(f"{dest}/{name}")
+
+        kept = Warehouse(self.raw)
+        kept.delivered_columns = self.delivered_columns
+        kept.accepted = {t: written(df, f"accepted/{t}") for t, df in self.accepted.items()}
+        kept.current_sales = written(kept.current_sales, "current_sales")
+        kept.current_context = written(kept.current_context, "current_context")
+        kept.current_stores = written(kept.current_stores, "current_stores")
+        return kept
 
     # -- staging and delivery groups ---------------------------------------
     @cached_property
@@ -152,8 +168,7 @@ class Warehouse:
             F.col("is_holiday").alias("context_is_holiday"), F.lit(True).alias("has_context"))
         stores = self.current_stores.select(
             "store_id", "store_type", "store_size", F.lit(True).alias("has_store"))
-        return (weeks.join(ctx, STORE_WEEK, "left")
-                .join(stores, "store_id", "left")
+        return (join_to_one(join_to_one(weeks, ctx, STORE_WEEK), stores, ["store_id"])
                 .join(self.date_flags, "store_date", "left")
                 .fillna(False, subset=["has_context", "has_store"]))
 
@@ -161,13 +176,12 @@ class Warehouse:
     def enriched_full(self) -> DataFrame:
         """Current sales with every store-week attribute, before column selection.
 
-        The store-week side has one row per store-week; hot store-weeks of the
-        sales side are split by department (``spread_join``).
+        A context or store key that matches more than one current row fails the query.
         """
         sales = self.current_sales.select(
             *SALES_KEY, F.col("store_weekly_sales"), F.col("is_holiday").alias("sales_is_holiday"),
             "landed_at", "source_file", "first_landed_at")
-        return (spread_join(sales, self.store_week_context, STORE_WEEK, ["dept_id"], "left")
+        return (sales.join(self.store_week_context, STORE_WEEK, "left")
                 .withColumn("date_id", date_key("store_date"))
                 .fillna(False, subset=["has_context", "has_store"]))
 
@@ -219,7 +233,7 @@ class Warehouse:
         pairs = (self.current_sales.groupBy("store_id", "dept_id")
                  .agg(F.min("first_landed_at").alias("insert_date")))
         stores = self.current_stores.select("store_id", "store_type", "store_size")
-        return self._with_last_run(spread_join(pairs, stores, ["store_id"], ["dept_id"], "left")).select(
+        return self._with_last_run(join_to_one(pairs, stores, ["store_id"])).select(
             "store_id", "dept_id", "store_type", "store_size", "insert_date",
             F.col("last_run").alias("update_date"))
 
@@ -251,7 +265,7 @@ class Warehouse:
             *SALES_KEY, F.col("landed_at").alias("t"), F.lit(0).alias("kind"), "source_file",
             F.struct("store_weekly_sales").alias("sale"),
             F.lit(None).cast(_CTX_STATE).alias("ctx"), F.lit(None).cast(_STORE_STATE).alias("st"))
-        week_events = (spread_join(keys, self.store_week_states, STORE_WEEK, ["dept_id"], "inner")
+        week_events = (keys.join(self.store_week_states, STORE_WEEK)
                        .select(*SALES_KEY, "t", F.lit(1).alias("kind"), F.lit(None).cast("string").alias("source_file"),
                                F.lit(None).cast("struct<store_weekly_sales:decimal(18,2)>").alias("sale"),
                                "ctx", "st"))
@@ -285,7 +299,3 @@ _STORE_STATE = "struct<store_type:string,store_size:int>"
 _CTX_STATE = ("struct<store_temperature:decimal(6,2),fuel_price:decimal(6,3),markdown1:decimal(18,2),"
               "markdown2:decimal(18,2),markdown3:decimal(18,2),markdown4:decimal(18,2),markdown5:decimal(18,2),"
               "cpi:decimal(12,7),unemployment:decimal(6,3)>")
-
-
-def warehouse(raw: RawSources, as_of=None) -> Warehouse:
-    return Warehouse(raw if as_of is None else raw.as_of(as_of))

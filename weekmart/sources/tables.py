@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 STORES = "store_list"
 SALES = "dept_weekly"
@@ -33,9 +34,10 @@ def table_path(base: str, name: str) -> str:
 def require_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one landed table; a missing table is an error that names it."""
     path = table_path(base, name)
-    if "://" not in path and not os.path.exists(path):
-        raise FileNotFoundError(f"required source table {name!r} not found at {path}")
-    return spark.read.parquet(path)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        raise FileNotFoundError(f"required source table {name!r} not found at {path}") from err
 
 
 @dataclass(frozen=True)
@@ -49,17 +51,19 @@ class RawSources:
     def by_name(self) -> dict[str, DataFrame]:
         return {STORES: self.stores, SALES: self.sales, CONTEXT: self.context}
 
+    def with_all_columns(self) -> "RawSources":
+        """The tables with every declared column; one that was not delivered is null."""
+        return RawSources(*(
+            df.withColumns({c: F.lit(None).cast("string") for c in SOURCE_COLUMNS[t] if c not in df.columns})
+            for t, df in self.by_name().items()))
+
     def as_of(self, ts) -> "RawSources":
         """Only rows landed at or before ``ts`` (a timestamp Column or literal)."""
-        from pyspark.sql import functions as F
-
         ts = ts if not isinstance(ts, str) else F.to_timestamp(F.lit(ts))
         return RawSources(*(df.where(F.col("landed_at") <= ts) for df in (self.stores, self.sales, self.context)))
 
     def before(self, ts) -> "RawSources":
         """Only rows landed strictly before ``ts``."""
-        from pyspark.sql import functions as F
-
         return RawSources(*(df.where(F.col("landed_at") < ts) for df in (self.stores, self.sales, self.context)))
 
 
