@@ -21,6 +21,8 @@ FALSE_TOKENS = ("false", "f", "no", "n", "0")
 
 DATE_FORMAT = "yyyy-MM-dd"
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 _INT_PATTERN = r"^[+-]?[0-9]+$"
 _DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -32,7 +34,7 @@ def _col(c: str | Column) -> Column:
 
 def strip(c: str | Column) -> Column:
     """Remove leading and trailing white space of any kind (spaces, tabs, newlines)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_missing(c: str | Column) -> Column:

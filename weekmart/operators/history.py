@@ -48,6 +48,15 @@ def carry_forward(events: DataFrame, key: Sequence[str], time_col: str, order: S
     return carried.where(last_of_time).drop("_next_time")
 
 
+def changed_states(states: DataFrame, key: Sequence[str], time_col: str, values: Sequence[str]) -> DataFrame:
+    """Each key's first state and every later one whose ``values`` differ null-safely from the one before."""
+    w = Window.partitionBy(*key).orderBy(time_col)
+    differs = F.row_number().over(w) == 1
+    for v in values:
+        differs = differs | ~F.lag(v).over(w).eqNullSafe(F.col(v))
+    return states.withColumn("_changed", differs).where("_changed").drop("_changed")
+
+
 def versions_from_states(states: DataFrame, key: Sequence[str], time_col: str, state_col: str,
                          start: str = "vrsn_start_date", end: str = "vrsn_end_date") -> DataFrame:
     """Keep the times where a key's state differs from its previous one, as versions.
@@ -57,10 +66,7 @@ def versions_from_states(states: DataFrame, key: Sequence[str], time_col: str, s
     the next and ends the previous one at that time.
     """
     w = Window.partitionBy(*key).orderBy(time_col)
-    prev = F.lag(state_col).over(w)
-    first = F.row_number().over(w) == 1
-    changed = states.withColumn("_opens", first | ~prev.eqNullSafe(F.col(state_col))).where("_opens")
-    return changed.select(
+    return changed_states(states, key, time_col, [state_col]).select(
         *key, F.col(time_col).alias(start), F.lead(time_col).over(w).alias(end), state_col,
     )
 

@@ -30,11 +30,11 @@ def delivery_groups(staged: DataFrame, key: Sequence[str], values: Sequence[str]
     """One row per (key, file) with its row count, values and set-aside reason.
 
     Columns: key..., file, landed time, ``rows``, ``bad_rows`` (rows with a failed
-    cast), ``row`` (struct of ``values``; the least of the group's rows) and
-    ``reason`` (null when accepted). Rows equal in every value count once for the
-    conflict test, since the group's least and greatest rows are then equal.
+    cast), ``row`` (struct of ``values``, meaningful where the row is accepted) and
+    ``reason`` (null when accepted). Rows conflict when a value's least and greatest
+    differ or only some rows hold it; single values aggregate by hash, structs would
+    need the rows sorted.
     """
-    row = F.struct(*[F.col(v) for v in values])
     bad = (F.col(bad_col) > 0).cast("int") if bad_col else F.lit(0)
     missing = F.lit(False)
     for k in key:
@@ -42,12 +42,16 @@ def delivery_groups(staged: DataFrame, key: Sequence[str], values: Sequence[str]
     grouped = staged.groupBy(*key, file_col, ts_col).agg(
         F.count("*").alias("rows"),
         F.sum(bad).alias("bad_rows"),
-        F.min(row).alias("row"),
-        F.max(row).alias("_row_max"),
+        *[f(v).alias(f"_{name}_{v}") for v in values for name, f in (("min", F.min), ("max", F.max), ("count", F.count))],
     )
+    conflict = F.lit(False)
+    for v in values:
+        some = F.col(f"_count_{v}").between(1, F.col("rows") - 1)
+        conflict = conflict | some | ~F.col(f"_min_{v}").eqNullSafe(F.col(f"_max_{v}"))
     reason = (F.when(missing, F.lit(MISSING_KEY))
-              .when(~F.col("row").eqNullSafe(F.col("_row_max")), F.lit(CONFLICT)))
-    return grouped.withColumn("reason", reason).drop("_row_max")
+              .when(conflict, F.lit(CONFLICT)))
+    return grouped.select(*key, file_col, ts_col, "rows", "bad_rows",
+                          F.struct(*[F.col(f"_min_{v}").alias(v) for v in values]).alias("row"), reason.alias("reason"))
 
 
 def accepted(groups: DataFrame, key: Sequence[str], file_col: str = "source_file",

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekmart.functions.parsing import date_key
-from weekmart.operators.history import carry_forward, versions_from_states
+from weekmart.operators.history import carry_forward, changed_states, versions_from_states
 from weekmart.operators.joins import join_to_one
 from weekmart.operators.keyed import accepted, current_rows, delivery_groups
 from weekmart.plans.staging import KEYS, STAGERS, value_columns
@@ -240,22 +240,27 @@ class Warehouse:
     # -- versioned fact -----------------------------------------------------------
     @cached_property
     def store_week_states(self) -> DataFrame:
-        """Per sales store-week and landing time: the context and store row known then.
+        """Per sales store-week, each change of the context and store size known for it.
 
-        Context rows and store rows are events on the store-week timeline; each
-        state carries the latest of each forward (``ctx`` and ``st`` structs).
+        Context rows and changes of a store's size are events on the store-week
+        timeline; each state carries the latest of each forward (``ctx`` and ``st``
+        structs). A delivery that changes nothing adds no state.
         """
         weeks = self.current_sales.select(*STORE_WEEK).distinct()
         ctx_events = (self.accepted[CONTEXT].join(weeks, STORE_WEEK, "left_semi")
                       .select(*STORE_WEEK, F.col("landed_at").alias("t"), F.lit(0).alias("kind"),
                               "source_file", F.struct(*CONTEXT_VALUES).alias("ctx"),
                               F.lit(None).cast(_STORE_STATE).alias("st")))
-        st_events = (self.accepted[STORES].join(weeks, "store_id")
-                     .select(*STORE_WEEK, F.col("landed_at").alias("t"), F.lit(1).alias("kind"),
-                             "source_file", F.lit(None).cast(_CTX_STATE).alias("ctx"),
-                             F.struct("store_type", "store_size").alias("st")))
-        return carry_forward(ctx_events.unionByName(st_events), STORE_WEEK, "t", ["kind", "source_file"],
-                             ["ctx", "st"])
+        sizes = carry_forward(
+            self.accepted[STORES].select("store_id", F.col("landed_at").alias("t"), "source_file",
+                                         F.struct("store_size").alias("st")),
+            ["store_id"], "t", ["source_file"], ["st"])
+        st_events = (changed_states(sizes, ["store_id"], "t", ["st"]).join(weeks, "store_id")
+                     .select(*STORE_WEEK, "t", F.lit(1).alias("kind"), F.lit(None).cast("string").alias("source_file"),
+                             F.lit(None).cast(_CTX_STATE).alias("ctx"), "st"))
+        states = carry_forward(ctx_events.unionByName(st_events), STORE_WEEK, "t", ["kind", "source_file"],
+                               ["ctx", "st"])
+        return changed_states(states, STORE_WEEK, "t", ["ctx", "st"])
 
     @cached_property
     def sales_states(self) -> DataFrame:
@@ -293,9 +298,7 @@ class Warehouse:
             F.coalesce("vrsn_end_date", "last_run").alias("update_date"))
 
 
-_STORE_STATE = "struct<store_type:string,store_size:int>"
-
-
+_STORE_STATE = "struct<store_size:int>"
 _CTX_STATE = ("struct<store_temperature:decimal(6,2),fuel_price:decimal(6,3),markdown1:decimal(18,2),"
               "markdown2:decimal(18,2),markdown3:decimal(18,2),markdown4:decimal(18,2),markdown5:decimal(18,2),"
               "cpi:decimal(12,7),unemployment:decimal(6,3)>")
