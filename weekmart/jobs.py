@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekmart.plans import deliveries, profiling, quality, refresh, reports, versions
+from weekmart.plans import deliveries, outlook, profiling, publishing, quality, refresh, reports, review, versions
 from weekmart.plans.warehouse import Warehouse
 from weekmart.sources.tables import CONTEXT, SALES, STORES, load_sources
 from weekmart.sources.workspace import new_run_dir, shared_dir
@@ -27,6 +27,8 @@ MERGE_FILE = "landing/sales/2021q1/dept_weekly_2021q1.csv"
 # The store list merged into the dimension as it stood before 2021-07-01.
 UPSERT_BEFORE = datetime(2021, 7, 1, tzinfo=timezone.utc)
 UPSERT_FILE = "landing/stores/stores_20210701.csv"
+# The store list whose view of the store dimension is read back.
+STORES_FILE = "landing/stores/stores_20200702.csv"
 # The sales year read from the year-partitioned fact.
 FACT_YEAR = 2020
 
@@ -78,6 +80,15 @@ def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
     return deliveries.quarantine_summary(wh)
 
 
+def quarantine_worklist(spark: SparkSession, base: str) -> DataFrame:
+    """Writes every set-aside row as delivered, returns what became of each key."""
+    wh = warehouse(spark, base)
+    dest = new_run_dir(spark, "quarantine")
+    for t in (STORES, SALES, CONTEXT):
+        deliveries.quarantine_rows(wh, t).write.mode("overwrite").parquet(f"{dest}/{t}")
+    return deliveries.quarantine_worklist(wh)
+
+
 def delivery_summary(spark: SparkSession, base: str) -> DataFrame:
     return deliveries.delivery_summary(warehouse(spark, base))
 
@@ -151,6 +162,13 @@ def upsert_store_dim(spark: SparkSession, base: str) -> DataFrame:
                                      F.lit(versions.landed_at_of(raw, UPSERT_FILE)).cast("timestamp"))
 
 
+def store_dim_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Write the store change history, then read the dimension of a past store list from it."""
+    raw = load_sources(spark, base)
+    history = _write_read(versions.store_history(Warehouse(raw)), f"{new_run_dir(spark, 'store_history')}/store_history")
+    return versions.store_dim_as_of(history, raw, F.lit(versions.landed_at_of(raw, STORES_FILE)).cast("timestamp"))
+
+
 def merge_sales_delivery(spark: SparkSession, base: str) -> DataFrame:
     raw = load_sources(spark, base)
     t = versions.landed_at_of(raw, MERGE_FILE)
@@ -376,3 +394,31 @@ def sales_trend_weekly(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_sales_quantiles_by_type(spark: SparkSession, base: str) -> DataFrame:
     return reports.approx_sales_quantiles_by_type(warehouse(spark, base))
+
+
+def publish_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild the warehouse, write the report pack from its tables and return all reports in one."""
+    dest = new_run_dir(spark, "reports")
+    refresh.rebuild_warehouse(warehouse(spark, base), f"{dest}/warehouse")
+    return publishing.publish_reports(spark, f"{dest}/warehouse", f"{dest}/reports")
+
+
+# -- review and outlook --------------------------------------------------------------
+def department_sales_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return review.department_sales_gaps(warehouse(spark, base))
+
+
+def unusual_sales(spark: SparkSession, base: str) -> DataFrame:
+    return review.unusual_sales(warehouse(spark, base))
+
+
+def like_for_like_sales(spark: SparkSession, base: str) -> DataFrame:
+    return review.like_for_like_sales(warehouse(spark, base))
+
+
+def sales_drivers(spark: SparkSession, base: str) -> DataFrame:
+    return outlook.sales_drivers(warehouse(spark, base))
+
+
+def forecast_weekly_sales(spark: SparkSession, base: str) -> DataFrame:
+    return outlook.forecast_weekly_sales(_stored(spark, base, "forecast"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekmart.operators.casting import failures_by_column
+from weekmart.operators.casting import failures_by_column, stage
 from weekmart.operators.keyed import CONFLICT, MISSING_KEY, set_aside_rows
 from weekmart.plans.profiling import KEY_COLUMNS, union_all
 from weekmart.plans.staging import KEYS, SPECS
@@ -19,8 +19,38 @@ from weekmart.sources.tables import SALES, SOURCE_COLUMNS, STORES, TABLES
 
 
 def quarantine_rows(wh: Warehouse, table: str) -> DataFrame:
-    """The staged rows of ``table`` set aside, with their reason (for the quarantine table)."""
-    return set_aside_rows(wh.staged[table], wh.groups[table], KEYS[table])
+    """The staged rows of ``table`` set aside, with their reason (for the quarantine table).
+
+    ``delivered`` holds each row's source columns as they arrived.
+    """
+    raw = wh.raw.by_name()[table].withColumn("delivered", F.struct(*SOURCE_COLUMNS[table]))
+    staged = stage(raw, SPECS[table], carry=("source_file", "landed_at", "delivered"))
+    return set_aside_rows(staged, wh.groups[table], KEYS[table])
+
+
+def quarantine_worklist(wh: Warehouse) -> DataFrame:
+    """Set-aside rows by key and file, with what the warehouse shows for the key instead.
+
+    ``replaced`` by an accepted row of the same or a later delivery, ``stale`` (an
+    older row still stands), ``absent`` (no row stands) or ``unkeyed``. A key has one
+    group for each delivery that names it, so its conflicts are gathered in one row.
+    """
+    frames = []
+    for t in TABLES:
+        key, groups = KEYS[t], wh.groups[t]
+        at = F.when(F.col("reason").isNull(), F.col("landed_at"))
+        aside = F.when(F.col("reason") == CONFLICT, F.struct("source_file", "landed_at", "rows"))
+        conflicts = (groups.where(F.col("reason").isNull() | (F.col("reason") == CONFLICT)).groupBy(*key)
+                     .agg(F.max(at).alias("accepted_at"), F.collect_list(aside).alias("aside"))
+                     .select(*key, "accepted_at", F.inline("aside"), F.lit(CONFLICT).alias("reason")))
+        state = (F.when(F.col("accepted_at") >= F.col("landed_at"), "replaced")
+                 .when(F.col("accepted_at").isNotNull(), "stale").otherwise("absent"))
+        unkeyed = groups.where(F.col("reason") == MISSING_KEY).withColumn("state", F.lit("unkeyed"))
+        columns = [*key, "source_file", "reason", "landed_at", "rows", "state"]
+        frames.append(conflicts.withColumn("state", state).select(columns).unionByName(unkeyed.select(columns))
+                      .withColumn("table_name", F.lit(t)))
+    return union_all(frames).select("table_name", "source_file", "store_id", "dept_id", "store_date", "reason",
+                                    "landed_at", "rows", "state")
 
 
 def quarantine_summary(wh: Warehouse) -> DataFrame:
@@ -178,7 +208,7 @@ def cast_failures_by_column(wh: Warehouse) -> DataFrame:
 
 
 __all__ = [
-    "quarantine_rows", "quarantine_summary", "delivery_summary", "restatement_audit", "late_arrivals",
+    "quarantine_rows", "quarantine_summary", "quarantine_worklist", "delivery_summary", "restatement_audit", "late_arrivals",
     "first_reported_vs_current", "store_changes_log", "orphan_sales", "cpi_nulls_in_sales_range",
     "duplicate_keys_detail", "cast_failures_by_column", "MISSING_KEY",
 ]

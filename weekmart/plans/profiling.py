@@ -197,18 +197,23 @@ def holiday_flag_mismatches(wh: Warehouse) -> DataFrame:
 
 def join_audit(wh: Warehouse) -> DataFrame:
     """Rows before and after each many-to-one join, unmatched rows and null probes."""
+    def rows(df: DataFrame) -> Column:
+        return df.agg(F.count("*")).scalar()
+
     ctx = wh.enriched_full.agg(
-        F.count("*").alias("rows_before"), F.count("*").alias("rows_after"),
+        F.count("*").alias("rows_after"),
         F.count_if(~F.col("has_context")).alias("unmatched_rows"),
         F.count_if(F.col("fuel_price").isNull()).alias("null_probe_rows"),
-    ).select(F.lit("sales_to_context").alias("relationship"), F.lit("store_id, store_date").alias("key_columns"), "*")
+    ).select(F.lit("sales_to_context").alias("relationship"), F.lit("store_id, store_date").alias("key_columns"), "*",
+             rows(wh.current_sales).alias("rows_before"))
     pairs = wh.current_sales.select("store_id", "dept_id").distinct()
     stores = wh.current_stores.select("store_id", "store_type", F.lit(True).alias("_m"))
     st = pairs.join(stores, "store_id", "left").agg(
-        F.count("*").alias("rows_before"), F.count("*").alias("rows_after"),
+        F.count("*").alias("rows_after"),
         F.count_if(F.col("_m").isNull()).alias("unmatched_rows"),
         F.count_if(F.col("store_type").isNull()).alias("null_probe_rows"),
-    ).select(F.lit("store_dept_to_stores").alias("relationship"), F.lit("store_id").alias("key_columns"), "*")
+    ).select(F.lit("store_dept_to_stores").alias("relationship"), F.lit("store_id").alias("key_columns"), "*",
+             rows(pairs).alias("rows_before"))
     return ctx.unionByName(st).select("relationship", "key_columns", F.lit("many-to-one").alias("cardinality"),
                                       "rows_before", "rows_after", "unmatched_rows", "null_probe_rows")
 
