@@ -118,7 +118,7 @@ def test_a_landing_time_split_over_batches_is_one_run(spark):
     fact = refresh.refresh_runs(spark, landed_sources(spark, f"{work}/landed"), f"{work}/warehouse")
     assert _rows(fact) == _rows(Warehouse(raw).fact)
     with pytest.raises(ValueError, match="was committed"):
-        run(batches[1], len(batches))
+        run(batches[0], len(batches))
 
 
 def test_a_merge_not_after_the_history_is_rejected(spark):

@@ -1,6 +1,11 @@
-"""Quality rules pass on clean rows and report the seeded defects of the odd tables."""
+"""Quality rules pass on clean rows and report the exact number of defects made up for them."""
+
+from dataclasses import replace
+from datetime import date, datetime, timezone
 
 from weekmart import jobs
+from weekmart.plans import quality
+from weekmart.plans.warehouse import Warehouse
 
 
 def _by_check(df):
@@ -35,3 +40,53 @@ def test_profile_is_long_and_keyed(spark, small):
     assert len(keys) == len(set(keys))
     assert ("dept_weekly", "sales_to_context.rows_before", None) in keys
     assert ("store_list", "null_count", "store_type") in keys
+
+
+def _violations(df):
+    found = {(r["check"], r["table_name"]): r["violations"] for r in df.where("status = 'REVIEW'").collect()}
+    assert all(found.values())
+    return found
+
+
+def test_raw_rules_count_their_defects(sample):
+    raw = replace(sample, stores=sample.stores.drop("Size"), context=sample.context.limit(0))
+    assert _violations(quality.raw_checks(Warehouse(raw))) == {
+        ("has_columns", "store_list"): 1, ("not_empty", "store_context"): 1,
+        ("dates_parse", "dept_weekly"): 1, ("unique_keys", "dept_weekly"): 2}
+
+
+def test_staging_rules_count_their_defects(landed, sample):
+    # A made-up row without a store, and with a department that fails its cast.
+    more = landed(sales=[(None, "x", "2020-01-03", "1", "FALSE", "2020q3", 6)]).sales
+    wh = Warehouse(replace(sample, sales=sample.sales.unionByName(more)))
+    wh.staged["store_context"] = wh.staged["store_context"].where("store_id = 1")
+    assert _violations(quality.staging_checks(wh)) == {
+        ("store_id_present", "dept_weekly"): 1, ("dept_id_present", "dept_weekly"): 1,
+        ("store_date_present", "dept_weekly"): 2, ("values_cast", "dept_weekly"): 2, ("values_cast", "store_list"): 1,
+        ("row_counts_reconcile", "store_context"): 1}
+
+
+def test_dimension_rules_count_their_defects(spark, sample):
+    wh = Warehouse(sample)
+    week = date(2020, 1, 3)
+    wh.date_dim = spark.createDataFrame([(20200103, week), (20200103, week), (None, None)], "date_id int, store_date date")
+    wh.store_dim = spark.createDataFrame([(1, 1, "A", 100), (1, 1, " ", None), (2, 1, None, 5)],
+                                         "store_id int, dept_id int, store_type string, store_size int")
+    assert _violations(quality.dimension_checks(wh)) == {
+        ("date_id_unique", "date_dim"): 1, ("date_id_present", "date_dim"): 1, ("store_date_unique", "date_dim"): 1,
+        ("holiday_consistent", "date_dim"): 1, ("store_dept_unique", "store_dim"): 1,
+        ("store_type_populated", "store_dim"): 2, ("store_size_present", "store_dim"): 1, ("sales_store_exists", "sales"): 1}
+
+
+def test_fact_rules_count_their_defects(spark, sample):
+    day = lambda d: d and datetime(2021, 1, d, tzinfo=timezone.utc)
+    versions = [(1, 1, 20200103, 1, None), (1, 1, 20200103, 2, None),   # two open versions
+                (1, 2, 20200103, 1, 2),                                 # the latest is closed
+                (2, 1, 20200103, 3, 2), (2, 1, 20200103, 4, None),      # ends before it starts
+                (9, 9, 20200103, 1, None),                              # no such store and department
+                (1, 1, 20300101, 1, None)]                              # no such date
+    fact = spark.createDataFrame([(s, d, k, day(a), day(b)) for s, d, k, a, b in versions],
+                                 "store_id int, dept_id int, date_id int, vrsn_start_date timestamp, vrsn_end_date timestamp")
+    assert _violations(quality.fact_checks(Warehouse(sample), fact)) == {
+        (check, "sales_fact"): 1 for check in ("date_exists", "store_dept_exists", "single_current", "latest_is_open",
+                                               "history_is_closed", "ordered_versions", "counts_reconcile")}
