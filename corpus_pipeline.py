@@ -41,8 +41,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents of which nothing is left go; those that were empty before stay.
     """
-    kept = without_repeated_passages(docs, layout=True, carry=("lang", "source")).where("n_removed = 0 or n_removed < n_words")
-    return kept.select("doc_id", "text", "carried.*", F.length("text").cast("long").alias("n_chars")).select(docs.columns)
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
+    kept = without_repeated_passages(docs, layout=True, carry=others).where("n_removed = 0 or n_removed < n_words")
+    own = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select(*(own[c] if c in own else F.col("carried")[c] for c in docs.columns)).toDF(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
