@@ -50,18 +50,18 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most_repeats: int
     return levels.select("place", "source", "source_size", target.alias("target"))
 
 
-def document_streams(docs: DataFrame, weights: tuple[int, ...], most_repeats: int = 3) -> DataFrame:
+def document_streams(docs: DataFrame, weights: tuple[int, ...], most_repeats: int = 3, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each document's place in its source's stream of words.
 
-    Adds to doc_id and source: size, start (words of the source before the document),
+    Adds to doc_id, source and the columns to `carry`: size, start (words of the source before the document),
     and its source's place, source_size and target. Sums run within stretches of a few
     thousand documents and then over the stretches, so no source is summed in one task.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = stored(docs.select("doc_id", "source", words.alias("size")), "mix-sizes")
+    sizes = stored(docs.select("doc_id", "source", *carry, words.alias("size")), "mix-sizes")
     targets = source_targets(sizes, weights, most_repeats)
     stretches = max(128, -(-sizes.count() // STRETCH_DOCS))
-    spread = sizes.withColumn("stretch", F.pmod(F.xxhash64("doc_id"), F.lit(stretches)))
+    spread = sizes.withColumn("stretch", F.pmod(F.xxhash64("doc_id", "size"), F.lit(stretches)))
     before = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     offsets = spread.groupBy("source", "stretch").agg(F.sum("size").alias("words")).select("source", "stretch", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("offset"))
     within = Window.partitionBy("source", "stretch").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
@@ -70,7 +70,7 @@ def document_streams(docs: DataFrame, weights: tuple[int, ...], most_repeats: in
     targets = targets.withColumnRenamed("source", "named")
     return (placed.join(offsets, placed["source"].eqNullSafe(offsets["of"]) & (placed["stretch"] == offsets["at"]))
             .join(targets, placed["source"].eqNullSafe(targets["named"]))
-            .select("doc_id", "source", "size", (F.col("start") + F.col("offset")).alias("start"), "place", "source_size", "target"))
+            .select("doc_id", "source", *carry, "size", (F.col("start") + F.col("offset")).alias("start"), "place", "source_size", "target"))
 
 
 def output_slots(sources: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
@@ -133,17 +133,21 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_
 
     A document taken whole keeps its text as it is; of one taken in part, the chosen
     words stay in order, joined by one space. Columns are those of `docs`, with n_chars
-    following the text if there is one. `docs` must not repeat a doc_id.
+    following the text if there is one. Rows are told apart by a number they get when
+    written to the shared folder, so doc_id may be null or repeat.
     """
-    streams = stored(document_streams(docs, weights, most_repeats), "mix-streams")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "mix-documents")
+    streams = stored(document_streams(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), weights, most_repeats, carry=("row",)), "mix-streams")
     turn = F.floor(F.col("slot") / F.ceil(F.col("source_size") / BLOCK_WORDS)).alias("turn")
-    sizes = streams.where("size > 0").select("place", "start", "size", "source_size")
-    uses = (mix_sources(streams).join(sizes, ["place", "start"]).groupBy("doc_id", "size", turn)
+    sizes = streams.where("size > 0").select("row", "place", "start", "size", "source_size")
+    uses = (mix_sources(streams).join(sizes, ["place", "start"]).groupBy("row", "size", turn)
             .agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct(F.col("first").cast("int").alias("first"), F.col("words").cast("int").alias("words")))).alias("pieces"))
-            .select("doc_id", "size", "turn", "taken", F.when(F.col("taken") < F.col("size"), F.col("pieces")).alias("pieces")))
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+            .select("row", F.when(F.col("taken") < F.col("size"), F.col("pieces")).alias("pieces")))
+    whole = F.col("doc")["text"]
+    words = F.regexp_extract_all(whole, F.lit(WORD), F.lit(0))
     chosen = F.array_join(F.flatten(F.transform("pieces", lambda p: F.slice(F.col("all"), p["first"] + 1, p["words"]))), " ")
-    used = docs.join(uses.select("doc_id", "pieces"), "doc_id").withColumn("all", F.when(F.col("pieces").isNotNull(), words)).withColumn("text", F.when(F.col("pieces").isNull(), F.col("text")).otherwise(chosen))
+    used = rows.join(uses, "row").withColumn("all", F.when(F.col("pieces").isNotNull(), words)).withColumn("text", F.when(F.col("pieces").isNull(), whole).otherwise(chosen))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        used = used.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return used.select(docs.columns)
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return used.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))

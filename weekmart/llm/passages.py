@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weekmart.llm.tallies import Totals, in_chunks, tally, with_totals
 from weekmart.llm.words import Words, read_words
@@ -113,8 +114,9 @@ def without_repeated_passages(docs: DataFrame, width: int = 50, layout: bool = F
                 kept.append(b" ".join(own if left == b - a else compress(own, keep[a:b])).decode())
         yield pa.table({"doc_id": table["doc_id"].cast(pa.int64()), "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()), "text": pa.array(kept, pa.string()), "carried": table["carried"]})
 
-    carried = F.struct(*carry) if carry else F.lit(None).cast("struct<none:int>")
+    carried = F.struct(*(F.col(f"`{c}`") for c in carry)) if carry else F.lit(None).cast("struct<none:int>")
     chunked, chunks = in_chunks(docs.select("doc_id", "text", carried.alias("carried")))
     shared = tally(chunked, chunks, anchors, np.add, least=2)
     first = tally(chunked, chunks, windows, np.minimum, given=shared)
-    return with_totals(chunked, first, remove, f"doc_id long, n_words long, n_removed long, text string, carried {chunked.schema['carried'].dataType.simpleString()}")
+    schema = StructType().add("doc_id", "long").add("n_words", "long").add("n_removed", "long").add("text", "string").add("carried", chunked.schema["carried"].dataType)
+    return with_totals(chunked, first, remove, schema)

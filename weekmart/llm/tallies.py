@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 6_000_000
 LEAST_CHUNKS = 96
@@ -107,7 +108,7 @@ class Totals:
         return np.where(self.codes[at] == codes, self.values[at], otherwise)
 
 
-def with_totals(chunked: DataFrame, tallies: DataFrame, use: Callable[[pa.Table, Totals], Iterator[pa.Table]], schema: str) -> DataFrame:
+def with_totals(chunked: DataFrame, tallies: DataFrame, use: Callable[[pa.Table, Totals], Iterator[pa.Table]], schema: str | StructType) -> DataFrame:
     """Apply `use` to each chunk's rows and the combined values of its codes."""
 
     def each(rows: pa.Table, answers: pa.Table) -> pa.Table:
