@@ -36,7 +36,7 @@ class Bags(NamedTuple):
     words: np.ndarray
 
     def among(self, chosen: np.ndarray) -> Bags:
-        place = np.full(self.size, -1)
+        place = np.full(self.size, -1, dtype=np.int32)
         place[chosen] = np.arange(len(chosen))
         kept = place[self.rows] >= 0
         return Bags(len(chosen), place[self.rows[kept]], self.words[kept])
@@ -44,9 +44,11 @@ class Bags(NamedTuple):
     def matrix(self, words: np.ndarray) -> np.ndarray:
         """Texts by `words` (ascending): 1 where the text holds the word."""
         out = np.zeros((self.size, len(words)), dtype=np.float32)
-        if len(words):
-            at = np.minimum(np.searchsorted(words, self.words), len(words) - 1)
-            held = words[at] == self.words
+        if len(words) and len(self.words):
+            column = np.full(max(words[-1], self.words.max()) + 1, -1, dtype=np.int32)
+            column[words] = np.arange(len(words))
+            at = column[self.words]
+            held = at >= 0
             out[self.rows[held], at[held]] = 1
         return out
 
@@ -71,8 +73,8 @@ class Link(NamedTuple):
 
 def _telling(texts: Bags, labels: np.ndarray) -> np.ndarray:
     """Words whose share among positive texts differs most surely from that among the others."""
-    positive = np.bincount(texts.words, weights=labels[texts.rows])
     total = np.bincount(texts.words)
+    positive = np.bincount(texts.words[(labels == 1)[texts.rows]], minlength=len(total))
     share = labels.mean()
     surprise = np.abs(positive - total * share) / np.sqrt(total * share * (1 - share) + 1)
     best = np.argsort(-surprise, kind="stable")[:TELLING_WORDS]
@@ -142,14 +144,24 @@ def labelled_words(docs: DataFrame, labels: DataFrame, categories: tuple[str, ..
             np.column_stack([rows[n].to_numpy(zero_copy_only=False).astype(float) for n in names[1:]]))
 
 
+def numbered(texts: list[np.ndarray]) -> tuple[np.ndarray, Bags]:
+    """All distinct codes of `texts`, and the texts with each code's place among them."""
+    codes = np.unique(np.concatenate([*texts, np.zeros(1, np.uint64)]))
+    words = [np.searchsorted(codes, text).astype(np.int32) for text in texts]
+    rows = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) for text in texts])
+    return codes, Bags(len(texts), rows, np.concatenate([*words, np.zeros(0, np.int32)]))
+
+
 def classify(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = ("quality", "toxic"), most_labelled: int = 20_000) -> DataFrame:
     """Every document's probability of each category, in columns named after them.
 
     `docs` has doc_id and text, `labels` doc_id and a 0/1 column for each category.
     """
     texts, marks = labelled_words(docs, labels, categories, most_labelled)
-    codes, words = np.unique(np.concatenate([*texts, np.zeros(1, np.uint64)]), return_inverse=True)
-    links = train_chain(Bags(len(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts]), words[:-1]), marks)
+    codes, bagged = numbered(texts)
+    del texts
+    links = train_chain(bagged, marks)
+    del bagged
     used = np.unique(np.concatenate([link.words for link in links]))
     known, links = codes[used], [link._replace(words=np.searchsorted(used, link.words)) for link in links]
 
