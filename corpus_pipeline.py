@@ -21,7 +21,10 @@ from weekmart.llm.toxicity import toxic_documents
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without the documents that the classifier calls toxic."""
+    """Without the documents that the classifier calls toxic.
+
+    Of rows that repeat a doc_id all go if one is toxic; rows without a doc_id all stay.
+    """
     toxic = toxic_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).where("toxic")
     return docs.join(toxic.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
