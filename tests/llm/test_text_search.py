@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from weekmart.llm.text_search import similar_documents
 
 
-def brute_force(rows, k, terms):
+def brute_force(rows, k):
     bags = {i: Counter(re.findall(r"[a-zé]+", (t or "").lower())) for i, t in rows}
     held = Counter(w for bag in bags.values() for w in bag)
     mean = sum(sum(b.values()) for b in bags.values()) / len(bags)
@@ -18,23 +18,21 @@ def brute_force(rows, k, terms):
     for q in bags:
         if q % 10:
             continue
-        ask = sorted(bags[q], key=lambda w: -bags[q][w] * rarity[w])[:terms]
-        scores = {i: sum(rarity[w] * b[w] * 2.2 / (b[w] + 1.2 * (0.25 + 0.75 * sum(b.values()) / mean)) for w in ask if w in b) for i, b in bags.items()}
+        scores = {i: sum(n * rarity[w] * b[w] * 2.2 / (b[w] + 1.2 * (0.25 + 0.75 * sum(b.values()) / mean)) for w, n in bags[q].items() if w in b) for i, b in bags.items()}
         out[q] = sorted((round(s, 9) for s in scores.values() if s > 0), reverse=True)[:k], scores
     return out
 
 
-@pytest.mark.parametrize("terms", [1000])
-def test_same_scores_as_scoring_every_document(spark, terms):
+def test_same_scores_as_scoring_every_document(spark):
     rng = random.Random(2)
     words = ["".join(rng.choice("abcdé") for _ in range(rng.randrange(1, 5))) for _ in range(400)]
     rows = [(i, " ".join(words[min(int(rng.expovariate(0.02)), 399)] + rng.choice(["", ",", "."]) for _ in range(rng.randrange(0, 80)))) for i in range(500)]
     rows += [(i + 500, rows[i][1]) for i in range(30)] + [(1000, None), (1010, " .")]
     found = defaultdict(list)
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    for r in similar_documents(df, F.col("doc_id") % 10 == 0, k=7, terms=terms).orderBy("query_id", "rank").collect():
+    for r in similar_documents(df, F.col("doc_id") % 10 == 0, k=7).orderBy("query_id", "rank").collect():
         found[r.query_id].append(r)
-    expected = brute_force(rows, 7, terms)
+    expected = brute_force(rows, 7)
     assert set(found) == {q for q, (best, _) in expected.items() if best}
     for q, own in found.items():
         best, scores = expected[q]
@@ -44,6 +42,15 @@ def test_same_scores_as_scoring_every_document(spark, terms):
         assert [(-r.score, r.doc_id) for r in own] == sorted((-r.score, r.doc_id) for r in own)
 
 
+def test_every_term_of_a_long_document_counts(spark):
+    # Each of the 200 distinct terms leads to one other document; waa occurs twice in the query.
+    rows = [(0, " ".join(f"w{chr(97 + i // 20)}{chr(97 + i % 20)}" for i in range(200)) + " waa")]
+    rows += [(i + 1, word) for i, word in enumerate(rows[0][1].split()[:200])]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 0, k=300).orderBy("rank").collect()
+    assert [r.doc_id for r in found] == list(range(201))
+    assert found[1].score > 1.5 * found[2].score
+
+
 def test_empty_table_and_rows_without_an_id(spark):
     schema = "doc_id long, text string"
     assert similar_documents(spark.createDataFrame([], schema), F.lit(True)).collect() == []

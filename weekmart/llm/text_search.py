@@ -6,8 +6,8 @@ adds up these bounds for every block, visits blocks from the highest bound down,
 when no block left can reach its k-th best score so far. Scores use document counts and
 the mean length of the whole corpus, so the shards' lists merge into the exact result.
 
-A query may be a whole document: its terms are then weighed over its whole text and its
-`terms` strongest (frequency times rarity) form the query, each counting once.
+A query is a whole document: all its distinct terms take part, each weighed by its rarity
+and by how often the document holds it. Queries travel in packs that name each term once.
 
 Odd rows: a null or empty text matches nothing and asks nothing; rows without doc_id take
 no part; rows that repeat a doc_id are found once for each. Equal scores go to the smaller
@@ -33,6 +33,7 @@ VISITED_AT_ONCE = 8
 CHUNKS_IN_A_SHARD = 4
 # Codes under which the number of documents and of words travels with the terms' counts.
 DOCUMENTS, WORDS = np.uint64(0), np.uint64(1)
+PACK = {"query_ids": np.int64, "sizes": np.int64, "places": np.uint32, "times": np.uint32, "terms": np.uint64, "rarity": np.float64}
 
 
 def term_counts(texts: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -42,11 +43,16 @@ def term_counts(texts: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray
             yield *np.unique(words.codes[a:b], return_counts=True), int(b - a)
 
 
-def strongest_terms(docs: DataFrame, asking: Column, terms: int) -> DataFrame:
-    """The queries that documents with `asking` pose: query_id, codes, weights and mean_words."""
+def query_packs(docs: DataFrame, asking: Column) -> DataFrame:
+    """The queries that documents with `asking` pose, one row for each pack of them.
+
+    A pack has its distinct terms with their rarity, and its queries one after another:
+    query_ids, sizes (how many terms each has), places (of these terms in the pack) and times.
+    """
     chunked, chunks = in_chunks(docs)
     # Asking documents come a second time, in chunks of their own that add nothing to the counts.
-    both = chunked.withColumn("asks", F.lit(False)).unionByName(chunked.where(asking).withColumn("asks", F.lit(True)).withColumn("chunk", F.col("chunk") + chunks))
+    again, _ = in_chunks(docs.where(asking))
+    both = chunked.withColumn("asks", F.lit(False)).unionByName(again.withColumn("asks", F.lit(True)).withColumn("chunk", (F.col("chunk") + chunks).cast("int")))
 
     def holders(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         found = list(term_counts(table["text"]))
@@ -56,18 +62,16 @@ def strongest_terms(docs: DataFrame, asking: Column, terms: int) -> DataFrame:
 
     def pose(table: pa.Table, counted: Totals) -> Iterator[pa.Table]:
         everyone, words = counted.of(np.array([DOCUMENTS, WORDS]), 0)
-        codes, weights = [], []
-        for found, times, _ in term_counts(table["text"]):
-            held = counted.of(found, 1)
-            rarity = np.log(1 + (everyone - held + 0.5) / (held + 0.5))
-            best = np.sort(np.lexsort((found, -times * rarity))[:terms])
-            codes.append(found[best].tobytes())
-            weights.append(rarity[best].tobytes())
-        yield pa.table({"query_id": table["doc_id"].cast(pa.int64()), "codes": pa.array(codes, pa.binary()), "weights": pa.array(weights, pa.binary()),
-                        "mean_words": pa.array([words / everyone] * len(table), pa.float64())})
+        codes, times, _ = zip(*term_counts(table["text"]), strict=True)
+        terms, places = np.unique(np.concatenate(codes), return_inverse=True)
+        held = counted.of(terms, 1)
+        pack = {"query_ids": table["doc_id"].cast(pa.int64()).to_numpy(), "sizes": np.array([len(x) for x in codes], np.int64), "places": places.astype(np.uint32),
+                "times": np.concatenate(times).astype(np.uint32), "terms": terms, "rarity": np.log(1 + (everyone - held + 0.5) / (held + 0.5))}
+        yield pa.table({name: pa.array([values.tobytes()], pa.binary()) for name, values in pack.items()} | {"mean_words": pa.array([words / everyone], pa.float64())})
 
     counted = tally(both, chunks, holders, np.add).where(F.col("chunk") >= chunks).drop("summary")
-    return with_totals(both.where("asks"), counted, pose, "query_id long, codes binary, weights binary, mean_words double")
+    schema = ", ".join(f"{name} binary" for name in PACK) + ", mean_words double"
+    return with_totals(both.where("asks"), counted, pose, schema)
 
 
 class Shard:
@@ -103,12 +107,12 @@ class Shard:
         if not len(entries):
             return self.ids[:0], self.parts[:0]
         weight = np.repeat(weights, end - begin)
-        blocks, which = np.unique(self.blocks[entries], return_inverse=True)
+        which = self.blocks[entries]
         bounds = np.bincount(which, weights=weight * self.most[entries])
         by_block = np.argsort(which, kind="stable")
         at = np.concatenate([[0], np.cumsum(np.bincount(which))])
         found, scores = np.zeros(0, np.int64), np.zeros(0)
-        visit = np.argsort(-bounds, kind="stable")
+        visit = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
         for i in range(0, len(visit), VISITED_AT_ONCE):
             if len(scores) >= k and bounds[visit[i]] < scores[k - 1] - 1e-9:
                 break
@@ -117,9 +121,9 @@ class Shard:
             chosen = np.sort(by_block[_ranges(at[now], at[now + 1])])
             own = entries[chosen]
             postings = _ranges(self.ends[own], self.ends[own + 1])
-            docs, place = np.unique(self.docs[postings], return_inverse=True)
-            gained = np.bincount(place, weights=self.parts[postings] * np.repeat(weight[chosen], self.ends[own + 1] - self.ends[own]))
-            found, scores = np.concatenate([found, docs]), np.concatenate([scores, gained])
+            gained = np.bincount(self.docs[postings], weights=self.parts[postings] * np.repeat(weight[chosen], self.ends[own + 1] - self.ends[own]))
+            docs = np.flatnonzero(gained)
+            found, scores = np.concatenate([found, docs]), np.concatenate([scores, gained[docs]])
             top = np.lexsort((found, -scores))[:k]
             found, scores = found[top], scores[top]
         return self.ids[found], scores
@@ -131,29 +135,31 @@ def _ranges(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
 
 
-def similar_documents(docs: DataFrame, asking: Column, k: int = 10, terms: int = 32) -> DataFrame:
+def similar_documents(docs: DataFrame, asking: Column, k: int = 10) -> DataFrame:
     """The `k` best documents for each document with `asking`, itself included.
 
     `docs` has doc_id and text. Returns query_id, rank, doc_id and score.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    queries = stored(strongest_terms(docs, asking, terms), "queries")
+    queries = stored(query_packs(docs, asking), "queries")
     chunked, chunks = in_chunks(docs)
     shards = max(24, -(-chunks // CHUNKS_IN_A_SHARD))
     shard = F.pmod("chunk", F.lit(shards)).alias("shard")
-    asked = queries.where("length(codes) > 0").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-
-    def search(table: pa.Table, queries: pa.Table) -> pa.Table:
-        out = []
-        if len(table) and len(queries):
-            codes = [np.frombuffer(x.as_buffer(), np.uint64) for x in queries["codes"]]
-            asked = np.unique(np.concatenate(codes))
-            index = Shard(table, asked, queries["mean_words"][0].as_py())
-            for i, (own, weights) in enumerate(zip(codes, queries["weights"], strict=True)):
-                ids, scores = index.best(np.searchsorted(asked, own), np.frombuffer(weights.as_buffer()), k)
-                out.append((np.full(len(ids), i), ids, scores))
-        which, ids, scores = map(np.concatenate, zip(*out, strict=True)) if out else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-        return pa.table({"query_id": queries["query_id"].combine_chunks().take(pa.array(which)).cast(pa.int64()), "doc_id": pa.array(ids), "score": pa.array(scores)})
+    asked = queries.where("length(terms) > 0").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+
+    def search(table: pa.Table, packs: pa.Table) -> pa.Table:
+        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(table) and len(packs):
+            asked = np.unique(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in packs["terms"]]))
+            index = Shard(table, asked, packs["mean_words"][0].as_py())
+            for row in range(len(packs)):
+                pack = {name: np.frombuffer(packs[name][row].as_buffer(), kind) for name, kind in PACK.items()}
+                terms, weights = np.searchsorted(asked, pack["terms"])[pack["places"]], pack["rarity"][pack["places"]] * pack["times"]
+                ends = np.cumsum(pack["sizes"])
+                for query, a, b in zip(pack["query_ids"], ends - pack["sizes"], ends, strict=True):
+                    ids, scores = index.best(terms[a:b], weights[a:b], k)
+                    out.append((np.full(len(ids), query), ids, scores))
+        return pa.table(dict(zip(("query_id", "doc_id", "score"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
 
     found = (chunked.select("doc_id", "text", shard).groupBy("shard").cogroup(asked.groupBy("shard"))
              .applyInArrow(search, "query_id long, doc_id long, score double"))
