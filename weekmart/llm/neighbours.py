@@ -4,6 +4,8 @@ Vectors are projected at random onto a few axes, shifted, and ordered by their p
 a Hilbert curve; several projections give several orderings. Each ordering is cut into
 ranges of keys, and a query is compared with the vectors of its own range and of those
 beside it. The best of all orderings are merged and ranked by their exact inner product.
+Many copies of a vector share one key and so one range; ranges without vectors are passed
+over, and a query goes on to further ranges until it has seen half of all vectors.
 
 To make the largest inner product the nearest point, vectors get one more coordinate that
 brings all to the same length; queries get zero there.
@@ -25,6 +27,7 @@ from weekmart.llm.storage import stored
 
 AXES, BITS = 8, 7
 SLICE_ROWS = 8192
+LEAST_SHARE = 0.5
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -76,11 +79,27 @@ def usable(vectors: DataFrame, name: str) -> DataFrame:
     return good
 
 
+def ranges_beside(own: int, sizes: list[int], reach: int) -> list[int]:
+    """The ranges that a query in range `own` looks at, given how many vectors each holds.
+
+    These are its own and, on each side, the next `reach` that hold vectors, or more until
+    they have `LEAST_SHARE` of all vectors. The last range is beside the first.
+    """
+    around = [(own + i) % len(sizes) for i in range(1, len(sizes))]
+    filled = [r for r in around if sizes[r]]
+    looked = [own] if sizes[own] else []
+    for turn in range(len(filled)):
+        if turn >= reach and sum(sizes[r] for r in looked) >= LEAST_SHARE * sum(sizes):
+            break
+        looked += [r for r in dict.fromkeys((filled[turn], filled[-1 - turn])) if r not in looked]
+    return looked
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, curves: int = 3, ranges: int = 5, reach: int = 1) -> DataFrame:
     """The `k` nearest of `vectors` for each of `queries`, other than the query's own id.
 
-    Both have id and vector. A query looks at 2 * reach + 1 of the ranges of each curve;
-    more ranges search less and find less. Returns query_id, rank, id and score.
+    Both have id and vector. A query looks at 2 * reach + 1 of the ranges of each curve, or
+    more where these hold few vectors; more ranges search less and find less. Returns query_id, rank, id and score.
     """
     good = usable(vectors, "vector")
     shape = good.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("n"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)).alias("longest")).orderBy(F.desc("n"), "width").first()
@@ -105,15 +124,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, curves: int = 3
     asked = usable(queries, "vector").where(fit).mapInArrow(keyed(True), schema)
     shares = [i / ranges for i in range(1, ranges)]
     cuts = placed.agg(*(F.percentile_approx(F.col("keys")[c], shares, 10_000).alias(f"c{c}") for c in range(curves))).first()
-    edges = F.array(*(F.array(*(F.lit(x) for x in cuts[f"c{c}"])) for c in range(curves)))
+    edges = [sorted(set(cuts[f"c{c}"])) for c in range(curves)]
     each = F.explode(F.sequence(F.lit(0), F.lit(curves - 1))).alias("curve")
-    own = F.size(F.filter(edges[F.col("curve")], lambda e: e < F.col("keys")[F.col("curve")])).alias("range")
+    own = F.size(F.filter(F.lit(edges)[F.col("curve")], lambda e: e < F.col("keys")[F.col("curve")])).alias("range")
     held = placed.select("id", "vector", "keys", each).select("id", "vector", "curve", own)
-    sizes = held.groupBy("curve", "range").agg(F.count("*").alias("n")).select("curve", "range", F.ceil(F.col("n") / SLICE_ROWS).alias("slices"))
-    held = held.join(sizes, ["curve", "range"]).withColumn("slice", F.pmod(F.xxhash64("id"), "slices"))
-    beside = F.array_distinct(F.transform(F.sequence(F.lit(-reach), F.lit(reach)), lambda i: F.pmod(F.col("range") + i, F.lit(ranges))))
+    sizes = [[0] * (len(e) + 1) for e in edges]
+    for row in held.groupBy("curve", "range").agg(F.count("*").alias("n")).collect():
+        sizes[row["curve"]][row["range"]] = row["n"]
+    slices = F.lit([[-(-n // SLICE_ROWS) for n in own] for own in sizes])[F.col("curve")][F.col("range")]
+    beside = F.lit([[ranges_beside(r, own, reach) for r in range(len(own))] for own in sizes])[F.col("curve")][F.col("range")]
+    held = held.withColumn("slice", F.pmod(F.xxhash64("id"), slices))
     asking = (asked.select("id", "vector", "keys", each).select("id", "vector", "curve", own).withColumn("range", F.explode(beside))
-              .join(sizes, ["curve", "range"]).withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))))
+              .withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), slices.cast("long") - 1))))
 
     def compare(questions: pa.Table, answers: pa.Table) -> pa.Table:
         found = []
