@@ -24,6 +24,12 @@ def test_links_decide_where_no_rule_fits(spark):
     assert {i: v[3] for i, v in out.items()} == {1: "allow", 2: "block", 3: "allow", 4: "block", 5: "allow", 6: "allow", 7: "block"}
 
 
+def test_distrust_reaches_the_start_of_a_long_chain(spark):
+    pages = [(i, f"http://h{i}.net/", f"<a href='http://h{i + 1}.net/'>x</a>") for i in range(30)] + [(30, "http://h30.net/no/", None)]
+    out = verdicts(spark, pages, [("h30.net/no/", "block")])
+    assert {v[3] for v in out.values()} == {"block"}
+
+
 def test_empty_and_repeated(spark):
     assert verdicts(spark, [], [("org/", "allow")]) == {}
     rows = [(1, "http://a.org/", None)] * 3 + [(None, None, None)]

@@ -2,8 +2,9 @@
 
 Rules name a host and the start of a path; the longest fitting rule decides. Trust starts
 at hosts with allowed pages and follows links (personalised PageRank); distrust starts at
-hosts with blocked pages and follows links backwards, to the hosts that point there. A
-host with more distrust than trust is blocked.
+hosts with blocked pages and follows links backwards, to the hosts that point there. Both
+go on until they reach no further host and their scores have settled. A host with more
+distrust than trust is blocked.
 
 Odd rows: a null url, or one without ://, has an empty host and path and fits no rule;
 hosts that neither walk reaches are allowed. Repeated rows get a verdict each.
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 from weekmart.llm.storage import stored
 
 DAMPING = 0.85
-STEPS = 12
 STORED_EVERY = 4
+# The walks end when a round of steps moves less than this share of their weight.
+TOLERANCE = 1e-6
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
@@ -73,12 +75,16 @@ def host_scores(links: DataFrame, seeds: DataFrame) -> DataFrame:
     total = start.groupBy("walk").agg(F.sum("weight").alias("total"))
     start = stored(start.join(total, "walk").select("walk", "host", (F.col("weight") / F.col("total")).alias("score")), "host-seeds")
     again = start.withColumn("score", (1 - DAMPING) * F.col("score"))
-    scores = start
-    for step in range(1, STEPS + 1):
-        moved = scores.withColumnRenamed("host", "source").join(ways, ["walk", "source"]).select("walk", F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score"))
-        scores = moved.unionByName(again).groupBy("walk", "host").agg(F.sum("score").alias("score"))
-        if step % STORED_EVERY == 0:
-            scores = stored(scores, "host-scores")
+    scores, settled = start, False
+    while not settled:
+        before = scores.withColumn("score", -F.col("score"))
+        for _ in range(STORED_EVERY):
+            moved = scores.withColumnRenamed("host", "source").join(ways, ["walk", "source"]).select("walk", F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score"))
+            scores = moved.unionByName(again).groupBy("walk", "host").agg(F.sum("score").alias("score"))
+        scores = stored(scores, "host-scores")
+        # Hosts once reached stay, so one that is there a single time is new.
+        change = scores.unionByName(before).groupBy("walk", "host").agg(F.abs(F.sum("score")).alias("moved"), F.count("*").alias("times"))
+        settled = change.agg((F.coalesce(F.sum("moved"), F.lit(0.0)) < TOLERANCE) & (F.count_if(F.col("times") == 1) == 0)).first()[0]
     return scores.groupBy("host").pivot("walk", ["trust", "distrust"]).agg(F.sum("score")).na.fill(0.0, ["trust", "distrust"])
 
 
