@@ -28,6 +28,17 @@ def test_records_refer_to_their_response(spark):
     assert out[2, "conversion"].payload_digest == "sha1:GIVEN" and split_record(bytes(out[2, "conversion"].record))[2] == b"plain\n text"
 
 
+def test_repeated_fields_stay_and_names_may_have_any_case(spark):
+    record = response(b"x", "text/plain\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2", "WARC-Concurrent-To: <urn:uuid:2>\r\nWARC-Concurrent-To: <urn:uuid:3>\r\n")
+    for name in (b"Content-Length", b"WARC-Type", b"WARC-Record-ID", b"WARC-Target-URI"):
+        record = record.replace(name, name.lower())
+    out = {r.type: r for r in derived_records(spark.createDataFrame([(1, record)], "page_id long, record binary"), "page_id").collect()}
+    assert set(out) == {"metadata", "conversion"} and out["metadata"].target_uri == "http://a/é"
+    about = json.loads(split_record(bytes(out["metadata"].record))[2])
+    assert about["http_headers"]["Set-Cookie"] == ["a=1", "b=2"]
+    assert about["warc_header"]["WARC-Concurrent-To"] == ["<urn:uuid:2>", "<urn:uuid:3>"]
+
+
 def test_records_that_are_no_responses_are_named(spark):
     rows = [("a", None), ("b", b""), ("c", response(b"x")[:-20]), ("d", response(b"x", warc="request")), (None, response(b""))]
     out = derived_records(spark.createDataFrame(rows, "page string, record binary"), "page").collect()

@@ -1,7 +1,8 @@
 """Derived WARC records: for each HTTP response, its metadata and its plain text.
 
 Both derived records point to the response by WARC-Refers-To and keep its target, date,
-headers and payload digest; the metadata also names the text record made beside it.
+headers and payload digest; the metadata also names the text record made beside it. There,
+a repeated header field has the list of its values.
 
 Odd rows: a record that is null, malformed or no response gives one row with its problem
 and no derived record. A response that is neither HTML nor plain text gives metadata only.
@@ -65,13 +66,40 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
-def fields_of(head: bytes) -> tuple[str, dict[str, str]]:
+class Fields:
+    """A header's fields in their order, repeated ones included.
+
+    Names are looked up without regard to case; of a repeated field the first is found.
+    """
+
+    def __init__(self, pairs: list[tuple[str, str]]) -> None:
+        self.pairs = pairs
+        self.first = {name.lower(): value for name, value in reversed(pairs)}
+
+    def __contains__(self, name: str) -> bool:
+        return name.lower() in self.first
+
+    def __getitem__(self, name: str) -> str:
+        return self.first[name.lower()]
+
+    def get(self, name: str, otherwise: str | None = None) -> str | None:
+        return self.first.get(name.lower(), otherwise)
+
+    def by_name(self) -> dict[str, str | list[str]]:
+        """Each name as written with its value, or the list of its values if it is repeated."""
+        values: dict[str, list[str]] = {}
+        for name, value in self.pairs:
+            values.setdefault(name, []).append(value)
+        return {name: own if len(own) > 1 else own[0] for name, own in values.items()}
+
+
+def fields_of(head: bytes) -> tuple[str, Fields]:
     """The first line and the named fields of a header, folded lines joined."""
     first, *lines = re.sub(rb"\r?\n[ \t]+", b" ", head).decode("utf-8", "replace").splitlines() or [""]
-    return first, {name.strip(): value.strip() for name, found, value in (line.partition(":") for line in lines) if found}
+    return first, Fields([(name.strip(), value.strip()) for name, found, value in (line.partition(":") for line in lines) if found])
 
 
-def split_record(record: bytes) -> tuple[str, dict[str, str], bytes]:
+def split_record(record: bytes) -> tuple[str, Fields, bytes]:
     """A record's version line, fields and block; ValueError if it is none."""
     head, found, rest = record.partition(b"\r\n\r\n")
     version, fields = fields_of(head)
@@ -81,7 +109,7 @@ def split_record(record: bytes) -> tuple[str, dict[str, str], bytes]:
     return version, fields, rest[: int(size)]
 
 
-def write_record(kind: str, record_id: str, source: dict[str, str], content_type: str, block: bytes) -> bytes:
+def write_record(kind: str, record_id: str, source: Fields, content_type: str, block: bytes) -> bytes:
     """A record derived from the response with fields `source`."""
     kept = {name: source[name] for name in ("WARC-Target-URI", "WARC-Date", "WARC-Warcinfo-ID") if name in source}
     fields = {"WARC-Type": kind, "WARC-Record-ID": record_id, "WARC-Refers-To": source["WARC-Record-ID"], **kept,
@@ -100,7 +128,7 @@ def derive(record: bytes | None) -> list[dict]:
         return [{"problem": str(problem)}]
     head, _, body = block.partition(b"\r\n\r\n")
     status, http = fields_of(head)
-    kind = next((value for name, value in http.items() if name.lower() == "content-type"), "text/html").lower()
+    kind = http.get("Content-Type", "text/html").lower()
     charset = re.search(r"charset=[\"']?([\w.:-]+)", kind)
     try:
         text = body.decode(charset[1] if charset else "utf-8", "replace")
@@ -111,7 +139,7 @@ def derive(record: bytes | None) -> list[dict]:
     ids = {name: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name} {source_id}')}>" for name in ("metadata", "conversion")}
     has_text = page is not None or kind.startswith("text/plain")
     about = {
-        "format": version, "warc_header": fields, "http_status": status, "http_headers": http, "payload_digest": payload,
+        "format": version, "warc_header": fields.by_name(), "http_status": status, "http_headers": http.by_name(), "payload_digest": payload,
         "text_record": ids["conversion"] if has_text else None,
         "html": page and {"title": " ".join(page.title.split()), "meta": page.meta, "links": page.links},
     }
