@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekmart.llm.mixing import mixed_documents
-from weekmart.llm.packing import pack
+from weekmart.llm.packing import in_buckets, pack
 from weekmart.llm.passages import without_repeated_passages
 from weekmart.llm.queries import tokenizer_file
 from weekmart.llm.shingle_join import near_duplicates
@@ -56,8 +56,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences of power-of-two lengths up to 4096."""
-    return pack(docs, tokenizer_file())
+    """Token sequences of power-of-two lengths up to 4096, written in buckets by length."""
+    return in_buckets(pack(docs, tokenizer_file()))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -72,6 +72,8 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents table; each one's result is written and read again."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
+    *before, (_, last) = STAGES
+    for name, stage in before:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    return docs
+    # The last stage writes its result itself.
+    return last(spark, docs, sf_dir)

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from weekmart.llm.packing import pack, piece_lengths
+from weekmart.llm.packing import in_buckets, pack, piece_lengths
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -38,6 +38,18 @@ def test_pieces_give_back_each_documents_ids(spark):
     assert len(ids) == len(set(ids))
 
 
+def test_a_batch_of_one_length_reads_its_bucket_alone(spark):
+    rows = [(i, "word " * (i % 40)) for i in range(200)]
+    pieces = pack(spark.createDataFrame(rows, "doc_id long, text string"), TOKENIZER)
+    bucketed = in_buckets(pieces)
+    assert bucketed.schema.simpleString() == pieces.schema.simpleString()
+    key = lambda r: (r.doc_id, r.start, r.length, bytes(r.ids))
+    assert sorted(map(key, bucketed.collect())) == sorted(map(key, pieces.collect()))
+    files = bucketed.where("length = 8").inputFiles()
+    assert files and {r.length for r in bucketed.where("length = 8").collect()} == {8}
+    assert all("/length=" in name for name in files)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a b"), (1, "a b")]])
 def test_empty_and_repeated(spark, rows):
     assert len(pack(spark.createDataFrame(rows, "doc_id long, text string"), TOKENIZER).collect()) == 2 * len(rows)

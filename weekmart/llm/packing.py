@@ -2,8 +2,8 @@
 
 Each document's token ids, with an end id, are cut into pieces: as many of the longest
 length as fit, then one for each binary digit of the rest. Every piece is a sequence of
-its own, so no sequence crosses documents and none is padded; batches are drawn from
-the bucket of sequences of one length.
+its own, so no sequence crosses documents and none is padded. Sequences are written in
+buckets by length, so that a batch of one length reads the files of its bucket alone.
 
 Tokenizing goes word by word: the tokenizer lowers case and never joins characters across
 white space, nor letters with marks such as a full stop, so a task encodes each distinct
@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekmart.llm.storage import stored
 from weekmart.llm.words import Words, read_words
 
 REMEMBERED_WORDS = 2_000_000
@@ -127,6 +128,11 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = 4096, end_id: int = 2)
     return cut.select("doc_id", "start", "length", "doc_tokens", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"), "ids")
 
 
+def in_buckets(pieces: DataFrame) -> DataFrame:
+    """The result of `pack`, written with one folder for each length and read again."""
+    return stored(pieces, "sequences", by="length")
+
+
 def _starts(lengths: list[int]) -> Iterator[tuple[int, int]]:
     at = 0
     for length in lengths:

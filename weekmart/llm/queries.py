@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weekmart.llm.language_model import score_texts
 from weekmart.llm.mixing import words_taken
 from weekmart.llm.neighbours import nearest
-from weekmart.llm.packing import pack
+from weekmart.llm.packing import in_buckets, pack
 from weekmart.llm.passages import without_repeated_passages
 from weekmart.llm.shingle_join import near_duplicates
 from weekmart.llm.text_search import similar_documents
@@ -45,7 +45,7 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """All documents as token sequences of power-of-two lengths up to 4096."""
-    pieces = pack(_table(spark, base, "documents"), tokenizer_file())
+    pieces = in_buckets(pack(_table(spark, base, "documents"), tokenizer_file()))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
