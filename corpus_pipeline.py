@@ -51,7 +51,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sources mixed by the weights 1, 2, 3 in turn; a document may come up to three times."""
+    """Sources mixed by the weights 1, 2, 3 in turn and written by shard; a document may come up to three times."""
     return mixed_documents(docs)
 
 
@@ -72,8 +72,9 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents table; each one's result is written and read again."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    *before, (_, last) = STAGES
-    for name, stage in before:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    # The last stage writes its result itself.
-    return last(spark, docs, sf_dir)
+    for name, stage in STAGES:
+        docs = stage(spark, docs, sf_dir)
+        # The mix and the sequences are written already, by shard and by length.
+        if stage not in (mix, pack_sequences):
+            docs = stored(docs, name.replace(" ", "-"))
+    return docs

@@ -2,7 +2,8 @@ from collections import Counter
 
 import pytest
 
-from weekmart.llm.mixing import mixed_documents, words_taken
+from weekmart.llm import mixing
+from weekmart.llm.mixing import mixed_documents, sharded_documents, words_taken
 
 
 def shares(sizes, weights, most=3):
@@ -58,6 +59,18 @@ def test_mixed_documents_hold_the_words_taken(spark):
     assert found == Counter({k: v for k, v in taken.items() if v})
 
 
+def test_the_mix_is_dealt_into_shards(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 8000)
+    df = spark.createDataFrame(corpus(), "doc_id long, text string, source string, shard long")
+    rows = sharded_documents(df).collect()
+    shards = {r.shard for r in rows}
+    assert shards == set(range(-(-sum(len(r.doc.text.split()) for r in rows) // 8000))) and len(shards) > 3
+    assert all({r.shard for r in rows if r.doc.source == source} == shards for source in ("hot", "s1"))
+    mixed = mixed_documents(df)
+    assert mixed.columns == df.columns and Counter(mixed.collect()) == Counter(r.doc for r in rows)
+    assert {name.split("/shard=")[1].split("/")[0] for name in mixed.inputFiles()} == {str(s) for s in shards}
+
+
 def test_empty_table_and_repeated_rows(spark):
     schema = "doc_id long, text string, source string"
     assert words_taken(spark.createDataFrame([], schema)).collect() == []

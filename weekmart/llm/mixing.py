@@ -129,10 +129,20 @@ def words_taken(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repe
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats: int = 3) -> DataFrame:
+    """The rows of `sharded_documents`, written with one folder for each shard and read again."""
+    # There may be many shards, so their rows are brought together first.
+    sharded = sharded_documents(docs, weights, most_repeats).hint("rebalance", F.col("shard"))
+    return stored(sharded, "mix-shards", by="shard").select("doc.*")
+
+
+def sharded_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats: int = 3) -> DataFrame:
     """The mix as documents: `docs` with the words taken, one row each time a document is used.
 
+    Returns shard and doc, a struct. A document stays in one piece: each use of it goes to
+    the shard that the slot of its first words drew.
+
     A document taken whole keeps its text as it is; of one taken in part, the chosen
-    words stay in order, joined by one space. Columns are those of `docs`, with n_chars
+    words stay in order, joined by one space. Fields are the columns of `docs`, with n_chars
     following the text if there is one. Rows are told apart by a number they get when
     written to the shared folder, so doc_id may be null or repeat.
     """
@@ -141,8 +151,8 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_
     turn = F.floor(F.col("slot") / F.ceil(F.col("source_size") / BLOCK_WORDS)).alias("turn")
     sizes = streams.where("size > 0").select("row", "place", "start", "size", "source_size")
     uses = (mix_sources(streams).join(sizes, ["place", "start"]).groupBy("row", "size", turn)
-            .agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct(F.col("first").cast("int").alias("first"), F.col("words").cast("int").alias("words")))).alias("pieces"))
-            .select("row", F.when(F.col("taken") < F.col("size"), F.col("pieces")).alias("pieces")))
+            .agg(F.sum("words").alias("taken"), F.min_by("shard", "first").alias("shard"), F.sort_array(F.collect_list(F.struct(F.col("first").cast("int").alias("first"), F.col("words").cast("int").alias("words")))).alias("pieces"))
+            .select("row", "shard", F.when(F.col("taken") < F.col("size"), F.col("pieces")).alias("pieces")))
     whole = F.col("doc")["text"]
     words = F.regexp_extract_all(whole, F.lit(WORD), F.lit(0))
     chosen = F.array_join(F.flatten(F.transform("pieces", lambda p: F.slice(F.col("all"), p["first"] + 1, p["words"]))), " ")
@@ -150,4 +160,4 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_
     new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return used.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
+    return used.select("shard", F.struct(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns)).alias("doc"))
