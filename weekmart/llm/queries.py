@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weekmart.llm.alignment import aligned_texts
+from weekmart.llm.contamination import contaminated_words
 from weekmart.llm.language_model import score_texts
 from weekmart.llm.mixing import words_taken
 from weekmart.llm.neighbours import nearest
 from weekmart.llm.packing import in_buckets, pack
 from weekmart.llm.passages import without_repeated_passages
+from weekmart.llm.repetition import without_repetition
 from weekmart.llm.shingle_join import near_duplicates
 from weekmart.llm.text_search import similar_documents
 from weekmart.llm.toxicity import toxic_documents
@@ -75,3 +78,28 @@ def text_scores(spark: SparkSession, base: str) -> DataFrame:
 def search_documents(spark: SparkSession, base: str) -> DataFrame:
     """The ten best matches, by BM25, for every hundredth document."""
     return similar_documents(_table(spark, base, "documents"), F.col("doc_id") % 100 == 0, k=10)
+
+
+def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Words of each document that stand in a ten-word passage of a benchmark item, and those items."""
+    found = contaminated_words(_table(spark, base, "documents"), _table(spark, base, "benchmark"), width=10)
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256")).withColumn("contaminated", F.col("n_hit") > 0)
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Each text's number of periodic runs, the one with the most turns, and digests of all runs and of the text without them."""
+    found = without_repetition(docs)
+    # Fields in the order that decides ties; two different quotients of numbers below 2**26 differ as doubles.
+    best = F.array_max(F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("turns"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start")).alias("start"), F.col("best.length").alias("length"), (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"), F.sha2(lines, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def aligned_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer align in each document."""
+    found = aligned_texts(_table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
