@@ -42,6 +42,8 @@ from weekmart.llm.storage import stored
 RUN_BYTES = 8_000_000
 PART_BYTES = 256_000_000
 LEAST_PARTS = 24
+# Words tokenized at once; encodings take far more memory than their ids.
+BATCH = 10_000
 
 # A word may start after a single space: at ASCII marks, letters and digits, and at characters
 # beyond ASCII apart from those whose first byte white space has too.
@@ -86,7 +88,7 @@ def _sides(byte_file: str, piece_file: str) -> tuple[Side, Side]:
     by_byte.encode_special_tokens = True
     of_character = _byte_of_character()
     tokens = [by_byte.id_to_token(i) or "" for i in range(by_byte.get_vocab_size())]
-    a = Side.of(lambda texts: [x.ids for x in by_byte.encode_batch_fast(texts, add_special_tokens=False)],
+    a = Side.of(lambda texts: [x.ids for i in range(0, len(texts), BATCH) for x in by_byte.encode_batch_fast(texts[i : i + BATCH], add_special_tokens=False)],
                 [bytes(of_character[c] for c in token) if all(c in of_character for c in token) else token.encode() for token in tokens], "|")
     pieces = SentencePieceProcessor(model_file=piece_file)
     b = Side.of(lambda texts: pieces.encode([x[1:] for x in texts], num_threads=1), [_piece_bytes(pieces.id_to_piece(i)) for i in range(pieces.get_piece_size())], ";")
