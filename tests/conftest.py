@@ -14,6 +14,8 @@ def spark():
     builder = (SparkSession.builder.master("local[*]")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               # The tests' tables are so small that compiling plans takes longer than running them.
+               .config("spark.sql.codegen.wholeStage", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     # Keep a configured checkpoint folder; give the session its own only where none is set.
     SparkContext._ensure_initialized()

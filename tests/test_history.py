@@ -50,8 +50,8 @@ def made_up_sources(spark):
     return RawSources(stores=stores, sales=sales, context=context)
 
 
-def _rows(df):
-    return sorted((tuple(r) for r in df.select(*FACT_COLUMNS).collect()), key=repr)
+def _rows(df, columns=FACT_COLUMNS):
+    return sorted((tuple(r) for r in df.select(*columns).collect()), key=repr)
 
 
 def test_one_pass_versions_follow_the_deliveries(spark):
@@ -100,12 +100,65 @@ def test_a_second_rebuild_in_one_folder_keeps_each_version_once(spark):
     dest = new_run_dir(spark, "rebuild-test")
     refresh.rebuild_warehouse(Warehouse(raw.as_of(F.lit(ts(5)).cast("timestamp"))), dest)
     assert _rows(refresh.rebuild_warehouse(Warehouse(raw), dest)) == _rows(Warehouse(raw).fact)
-    aside = spark.read.parquet(f"{dest}/quarantine/run=1/dept_weekly")
+    aside = refresh.open_store(spark, dest).set_aside("dept_weekly")
     assert [str(r["store_weekly_sales"]) for r in aside.orderBy("store_weekly_sales").collect()] == ["8.00", "9.00"]
     with pytest.raises(ValueError, match="not after the last committed run"):
         refresh.rebuild_warehouse(Warehouse(raw), dest)
 
 
+def test_a_run_writes_only_what_its_delivery_changes(spark, landed):
+    stores = [("1", "A", "100", "s1", 1), ("2", "B", "200", "s1", 1)]
+    sales = [(s, d, w, "10", "FALSE", "q1", 2) for s in "12" for d in "123" for w in ("2020-01-03", "2020-01-10", "2021-01-08")]
+    context = [({"Store": s, "Date": w, "CPI": "200"}, "c1", 2) for s in "12" for w in ("2020-01-03", "2020-01-10")]
+    later = {
+        3: ([], [("1", "2", "2020-01-10", "11", "TRUE", "q2", 3)], []),                      # one sale corrected
+        4: ([], [("1", "9", "2020-01-10", "5", "FALSE", "q3", 4)], []),                      # one new department
+        5: ([], [], [({"Store": "2", "Date": "2020-01-03", "CPI": "201"}, "c2", 5),          # one store-week changed
+                     ({"Store": "2", "Date": "2020-01-10", "CPI": "200"}, "c2", 5)]),        # and one sent again as it was
+        6: ([("1", "A", "100", "s2", 6), ("2", "B", "250", "s2", 6)], [], []),               # one store resized
+        7: ([], [("1", "1", "2020-01-03", "10", "FALSE", "q4", 7)], []),                     # nothing new
+    }
+    raw = landed(stores + sum((x[0] for x in later.values()), []), sales + sum((x[1] for x in later.values()), []),
+                 context + sum((x[2] for x in later.values()), []))
+    dest = new_run_dir(spark, "changes-test")
+    refresh.rebuild_warehouse(Warehouse(raw.as_of(F.lit(ts(2)).cast("timestamp"))), dest)
+    refresh.apply_landed_runs(spark, raw.after(F.lit(ts(2)).cast("timestamp")), dest)
+    store = refresh.open_store(spark, dest)
+    written = {r["run"]: r["count"] for r in store.rows("fact").groupBy("run").count().collect()}
+    # A changed record writes its closed and its new version, a new one its first.
+    assert written == {0: 18, 1: 2, 2: 1, 3: 6, 4: 18}
+    assert {r["run"]: r["count"] for r in store.rows("context").groupBy("run").count().collect()} == {0: 4, 3: 1}
+    whole = Warehouse(raw)
+    assert _rows(refresh.read_fact(spark, dest)) == _rows(whole.fact)
+    assert _rows(refresh.read_fact_year(spark, dest, 2021)) == _rows(whole.fact.where("date_id > 20210000"))
+    for name, dim in (("date_dim", whole.date_dim), ("store_dim", whole.store_dim)):
+        assert _rows(store.dimension(name), dim.columns) == _rows(dim, dim.columns)
+    past = refresh.published(refresh.versions_at(store.versions(), F.lit(ts(4)).cast("timestamp")), store.run.at)
+    assert _rows(past) == _rows(as_of(whole.fact, F.lit(ts(4)).cast("timestamp")))
+    refresh.compact(spark, dest)
+    assert _rows(refresh.read_fact(spark, dest)) == _rows(whole.fact)
+    assert refresh.open_store(spark, dest).rows("fact").count() == whole.fact.count()
+
+
+def test_of_two_refreshes_at_once_the_second_fails_and_changes_nothing(spark, landed):
+    raw = landed([("1", "A", "100", "s1", 1)], [("1", "1", "2020-01-03", "10", "FALSE", "q1", 2)])
+    dest = new_run_dir(spark, "race-test")
+    first, second = refresh.run_times(raw)
+    run = refresh.apply_run(spark, raw, dest, first, None)
+    slow = refresh._Attempt(spark, dest, 1)
+    slow.write("stores", spark.createDataFrame([(1, "C", 5)], refresh.STORED["stores"]))
+    refresh.apply_run(spark, raw, dest, second, run)
+
+    def state():
+        stores = refresh.read_dimension(spark, dest, "store_dim")
+        return _rows(refresh.read_fact(spark, dest)), _rows(stores, stores.columns)
+
+    before = state()
+    with pytest.raises(refresh.RunTakenError, match="committed by another refresh"):
+        slow.commit(second, 0)
+    assert state() == before
+
+
 def test_a_landing_time_split_over_batches_is_one_run(spark):
     raw = made_up_sources(spark)
     work = new_run_dir(spark, "stream-test")

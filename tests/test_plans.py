@@ -38,3 +38,9 @@ def test_fact_year_reads_one_partition(spark, small):
     assert "PartitionFilters" in plan and "sales_year" in plan
     assert df.count() > 0
     assert os.path.isdir(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_past_and_current_reads_prune_stored_versions(spark, small):
+    for read in (jobs.sales_fact_as_of, jobs.current_sales_fact):
+        scan = [line for line in _plan(read(spark, small)).splitlines() if "FileScan" in line and "vrsn_start_date" in line]
+        assert len(scan) == 1 and "closed_in" in scan[0].split("PartitionFilters: [")[1].split("]")[0]

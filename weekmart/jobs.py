@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekmart.plans import deliveries, outlook, profiling, publishing, quality, refresh, reports, review, versions
@@ -136,12 +136,24 @@ def refresh_warehouse(spark: SparkSession, base: str, dest: str | None = None) -
     return refresh.rebuild_warehouse(warehouse(spark, base), dest or new_run_dir(spark, "warehouse"))
 
 
+def _versions(spark: SparkSession, base: str) -> tuple[DataFrame, Column]:
+    """The fact's version history as written to a folder of its own, and the time of its last run."""
+    wh = warehouse(spark, base)
+    path = f"{new_run_dir(spark, 'history')}/fact"
+    refresh.write_versions(wh.fact, path)
+    return refresh.read_versions(spark, path), wh.last_run.scalar()
+
+
 def current_sales_fact(spark: SparkSession, base: str) -> DataFrame:
-    return versions.current_sales_fact(warehouse(spark, base))
+    """Write the version history, then read the files of open versions."""
+    history, last_run = _versions(spark, base)
+    return refresh.published(refresh.open_versions(history), last_run)
 
 
 def sales_fact_as_of(spark: SparkSession, base: str) -> DataFrame:
-    return versions.sales_fact_as_of(warehouse(spark, base), F.lit(AS_OF).cast("timestamp"))
+    """Write the version history, then read a past instant from files that were open then."""
+    history, last_run = _versions(spark, base)
+    return refresh.published(refresh.versions_at(history, F.lit(AS_OF).cast("timestamp")), last_run)
 
 
 def sales_fact_year(spark: SparkSession, base: str) -> DataFrame:

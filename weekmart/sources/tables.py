@@ -62,6 +62,14 @@ class RawSources:
         ts = ts if not isinstance(ts, str) else F.to_timestamp(F.lit(ts))
         return RawSources(*(df.where(F.col("landed_at") <= ts) for df in (self.stores, self.sales, self.context)))
 
+    def at(self, ts) -> "RawSources":
+        """Only rows landed exactly at ``ts``."""
+        return RawSources(*(df.where(F.col("landed_at") == ts) for df in (self.stores, self.sales, self.context)))
+
+    def after(self, ts) -> "RawSources":
+        """Only rows landed strictly after ``ts``."""
+        return RawSources(*(df.where(F.col("landed_at") > ts) for df in (self.stores, self.sales, self.context)))
+
     def before(self, ts) -> "RawSources":
         """Only rows landed strictly before ``ts``."""
         return RawSources(*(df.where(F.col("landed_at") < ts) for df in (self.stores, self.sales, self.context)))
