@@ -71,6 +71,19 @@ def test_the_mix_is_dealt_into_shards(spark, monkeypatch):
     assert {name.split("/shard=")[1].split("/")[0] for name in mixed.inputFiles()} == {str(s) for s in shards}
 
 
+def test_a_written_table_is_mixed_without_a_copy(spark, tmp_path):
+    rows = corpus() + [(1, "a b c", "x", 1)] * 3 + [(None, "a b c", "x", 1)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, row long").repartition(3).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs").select("doc_id", "text", "source", "row")
+    mixed = sharded_documents(docs, written=True)
+    assert any(str(tmp_path) in name for name in mixed.inputFiles())
+    taken = words_taken(docs).groupBy("doc_id").sum("taken").collect()
+    words = Counter()
+    for r in mixed.collect():
+        words[r.doc.doc_id] += len(r.doc.text.split())
+    assert words == Counter({doc_id: n for doc_id, n in taken if n})
+
+
 def test_empty_table_and_repeated_rows(spark):
     schema = "doc_id long, text string, source string"
     assert words_taken(spark.createDataFrame([], schema)).collect() == []

@@ -1,6 +1,8 @@
+import gzip
 import json
+import zlib
 
-from weekmart.llm.warc import derived_records, digest, split_record
+from weekmart.llm.warc import derive, derived_records, digest, split_record
 
 HTML = '<html><head><title>A &amp; b</title><meta name="author" content="x"><script>no()</script></head><body><p>Ünder <b>one</b></p><div>two<br>three <a href="/q">q</a></div></body></html>'
 
@@ -45,3 +47,36 @@ def test_records_that_are_no_responses_are_named(spark):
     assert [(r.page, r.type) for r in out if r.problem] == [("a", None), ("b", None), ("c", None), ("d", None)]
     assert sorted(r.type for r in out if not r.problem) == ["conversion", "metadata"]
     assert derived_records(spark.createDataFrame([], "page string, record binary"), "page").collect() == []
+
+
+def text_of(record):
+    found = {r["type"]: r for r in derive(record)}
+    return split_record(found["conversion"]["record"])[2].decode() if "conversion" in found else found["metadata"]["problem"]
+
+
+def test_malformed_sections_are_comments():
+    for section in ("<![foo[x]]>", "<![ x]>", "<![if IE]>", "<![CDATA[x]]>", "<!x y>", "<![", "<!"):
+        page = f"<p>before</p>{section}<p>after</p>"
+        assert text_of(response(page.encode())).startswith("before")
+        if section.endswith(">"):
+            assert text_of(response(page.encode())) == "before\nafter"
+
+
+def test_encoded_bodies_are_decoded():
+    page = HTML.encode("iso-8859-1")
+    plain = text_of(response(page))
+    chunked = b"%x\r\n%s\r\n%X;a=b\r\n%s\r\n0\r\n\r\n" % (20, page[:20], len(page) - 20, page[20:])
+    raw = zlib.compressobj(wbits=-15)
+    bodies = {"Content-Encoding: gzip": gzip.compress(page), "Content-Encoding: GZIP ": page, "Content-Encoding: deflate": zlib.compress(page),
+              "Content-encoding: deflate": raw.compress(page) + raw.flush(), "Transfer-Encoding: chunked": chunked, "Transfer-encoding: chunked": page}
+    for header, body in bodies.items():
+        assert text_of(response(body, f"text/html; charset=iso-8859-1\r\n{header}")) == plain
+    assert text_of(response(b"x", "text/html\r\nContent-Encoding: own")) == "unknown content encoding own"
+    assert text_of(response(gzip.compress(page)[:-9], "text/plain\r\nContent-Encoding: gzip")) == "broken gzip body"
+
+
+def test_long_and_repeated_records(spark):
+    record = response(b"<p>word</p>" * 200_000)
+    rows = derived_records(spark.createDataFrame([(1, record, "own")] * 2, "page_id long, record binary, type string"), "page_id").collect()
+    assert len(rows) == 4 and len(set(rows)) == 2
+    assert {len(split_record(bytes(r.record))[2]) for r in rows if r.type == "conversion"} == {5 * 200_000 - 1}

@@ -17,6 +17,7 @@ have up to 2**31 blocks; use longer blocks beyond that.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,14 +129,27 @@ def words_taken(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repe
             .select("doc_id", "size", "source_size", "target", F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).alias("taken")))
 
 
-def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats: int = 3) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats: int = 3, written: bool = False) -> DataFrame:
     """The rows of `sharded_documents`, written with one folder for each shard and read again."""
     # There may be many shards, so their rows are brought together first.
-    sharded = sharded_documents(docs, weights, most_repeats).hint("rebalance", F.col("shard"))
+    sharded = sharded_documents(docs, weights, most_repeats, written).hint("rebalance", F.col("shard"))
     return stored(sharded, "mix-shards", by="shard").select("doc.*")
 
 
-def sharded_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats: int = 3) -> DataFrame:
+def _named_rows(docs: DataFrame, written: bool) -> DataFrame:
+    """Each row of `docs` as the struct `doc`, with a value `row` that no other row has.
+
+    Rows of written Parquet files go by file and position. Others are written first, with a number each.
+    """
+    if written:
+        try:
+            return docs.select(F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at")).alias("row"), F.struct(*map(F.col, docs.columns)).alias("doc"))
+        except AnalysisException:
+            pass  # not read from files after all
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "mix-documents")
+
+
+def sharded_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats: int = 3, written: bool = False) -> DataFrame:
     """The mix as documents: `docs` with the words taken, one row each time a document is used.
 
     Returns shard and doc, a struct. A document stays in one piece: each use of it goes to
@@ -144,9 +158,10 @@ def sharded_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), mos
     A document taken whole keeps its text as it is; of one taken in part, the chosen
     words stay in order, joined by one space. Fields are the columns of `docs`, with n_chars
     following the text if there is one. Rows are told apart by a number they get when
-    written to the shared folder, so doc_id may be null or repeat.
+    written to the shared folder, so doc_id may be null or repeat. With `written`, `docs`
+    is a table just as read from Parquet files, and no copy of it is made.
     """
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "mix-documents")
+    rows = _named_rows(docs, written)
     streams = stored(document_streams(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), weights, most_repeats, carry=("row",)), "mix-streams")
     turn = F.floor(F.col("slot") / F.ceil(F.col("source_size") / BLOCK_WORDS)).alias("turn")
     sizes = streams.where("size > 0").select("row", "place", "start", "size", "source_size")

@@ -1,25 +1,30 @@
 """Derived WARC records: for each HTTP response, its metadata and its plain text.
 
-Both derived records point to the response by WARC-Refers-To and keep its target, date,
-headers and payload digest; the metadata also names the text record made beside it. There,
-a repeated header field has the list of its values.
+Both derived records point to the response by WARC-Refers-To and keep its target and date.
+The metadata holds the response's headers and payload digest and names the text record made
+beside it; a repeated header field has the list of its values there. Text is read from the
+body after undoing its transfer and content encodings.
 
 Odd rows: a record that is null, malformed or no response gives one row with its problem
-and no derived record. A response that is neither HTML nor plain text gives metadata only.
+and no derived record. A response that is neither HTML nor plain text gives metadata only;
+so does one whose encoding is unknown or broken, with the problem named beside it.
 Repeated records give equal derived records, ids included.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 HIDDEN = {"script", "style", "noscript", "template"}
@@ -39,6 +44,13 @@ class Page(HTMLParser):
         self.close()
         self.text = "\n".join(line for parts in self.lines if (line := " ".join("".join(parts).split())))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections of an unknown kind, such as `<![if x]>`, are comments."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         fields = dict(attrs)
         self.hidden += tag in HIDDEN
@@ -109,6 +121,48 @@ def split_record(record: bytes) -> tuple[str, Fields, bytes]:
     return version, fields, rest[: int(size)]
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """A chunked body in one piece; one that was joined before stays as it is."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n").match(body, at):
+        length, begin = int(size[1], 16), size.end()
+        if not length:
+            return b"".join(parts)
+        if body[begin + length : begin + length + 2] != b"\r\n":
+            break
+        parts.append(body[begin : begin + length])
+        at = begin + length + 2
+    return body
+
+
+def _unpacked(body: bytes, encoding: str) -> bytes:
+    if encoding in ("gzip", "x-gzip"):
+        # Some crawlers unpack bodies and keep the header.
+        return gzip.decompress(body) if body.startswith(b"\x1f\x8b") else body
+    if encoding == "deflate":
+        try:
+            return zlib.decompress(body)
+        except zlib.error:
+            return zlib.decompress(body, -zlib.MAX_WBITS)
+    if encoding == "zstd":
+        return zstandard.ZstdDecompressor().decompressobj().decompress(body)
+    if encoding in ("", "identity"):
+        return body
+    raise ValueError(f"unknown content encoding {encoding}")
+
+
+def decoded_body(body: bytes, http: Fields) -> bytes:
+    """The body without its transfer and content encodings; ValueError if one can't be undone."""
+    if "chunked" in http.get("Transfer-Encoding", "").lower():
+        body = _joined_chunks(body)
+    for encoding in reversed(http.get("Content-Encoding", "").lower().split(",")):
+        try:
+            body = _unpacked(body, encoding.strip())
+        except (OSError, EOFError, zlib.error, zstandard.ZstdError) as broken:
+            raise ValueError(f"broken {encoding.strip()} body") from broken
+    return body
+
+
 def write_record(kind: str, record_id: str, source: Fields, content_type: str, block: bytes) -> bytes:
     """A record derived from the response with fields `source`."""
     kept = {name: source[name] for name in ("WARC-Target-URI", "WARC-Date", "WARC-Warcinfo-ID") if name in source}
@@ -130,14 +184,19 @@ def derive(record: bytes | None) -> list[dict]:
     status, http = fields_of(head)
     kind = http.get("Content-Type", "text/html").lower()
     charset = re.search(r"charset=[\"']?([\w.:-]+)", kind)
+    problem = None
+    try:
+        content = decoded_body(body, http)
+    except ValueError as found:
+        content, problem = b"", str(found)
     try:
-        text = body.decode(charset[1] if charset else "utf-8", "replace")
+        text = content.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
-        text = body.decode("utf-8", "replace")
-    page = Page(text) if "html" in kind else None
+        text = content.decode("utf-8", "replace")
+    page = Page(text) if "html" in kind and not problem else None
     source_id, payload = fields["WARC-Record-ID"], fields.get("WARC-Payload-Digest") or digest(body)
     ids = {name: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name} {source_id}')}>" for name in ("metadata", "conversion")}
-    has_text = page is not None or kind.startswith("text/plain")
+    has_text = page is not None or kind.startswith("text/plain") and not problem
     about = {
         "format": version, "warc_header": fields.by_name(), "http_status": status, "http_headers": http.by_name(), "payload_digest": payload,
         "text_record": ids["conversion"] if has_text else None,
@@ -147,7 +206,7 @@ def derive(record: bytes | None) -> list[dict]:
     if has_text:
         made.append(("conversion", "text/plain; charset=utf-8", (page.text if page else text).encode("utf-8", "replace")))
     return [{"type": name, "record_id": ids[name], "refers_to": source_id, "target_uri": fields.get("WARC-Target-URI"), "payload_digest": payload,
-             "block_digest": digest(content), "record": write_record(name, ids[name], fields, content_type, content)} for name, content_type, content in made]
+             "block_digest": digest(content), "record": write_record(name, ids[name], fields, content_type, content), "problem": problem} for name, content_type, content in made]
 
 
 COLUMNS = {"type": pa.string(), "record_id": pa.string(), "refers_to": pa.string(), "target_uri": pa.string(), "payload_digest": pa.string(), "block_digest": pa.string(), "record": pa.binary(), "problem": pa.string()}
