@@ -52,7 +52,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sources mixed by the weights 1, 2, 3 in turn and written by shard; a document may come up to three times."""
-    return mixed_documents(docs)
+    return mixed_documents(docs, written=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
