@@ -4,7 +4,7 @@ Side A is a byte-level tokenizer, side B a piece tokenizer with byte fallback; b
 a space followed by the text. Byte offsets where tokens of both sides end cut them into
 groups. An A and a B token whose bytes overlap are linked.
 
-Counting works by external spilling. A task aligns about eight megabytes of text at a time
+Counting works by external spilling. A task aligns about four megabytes of text at a time
 and writes one record for each id pair and text that holds it, sorted by B id and then A id
 and dealt by B id into parts; each such run is compressed with zstd. Per part, a heap merges
 the runs of all tasks: a pair's counts meet, and with all pairs of one B id together the
@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from weekmart.llm.storage import stored
 
-RUN_BYTES = 8_000_000
+RUN_BYTES = 4_000_000
 PART_BYTES = 256_000_000
 LEAST_PARTS = 24
 # Words tokenized at once; encodings take far more memory than their ids.
