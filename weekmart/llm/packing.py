@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 from weekmart.llm.storage import stored
 from weekmart.llm.words import Words, read_words
 
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 1_000_000
+# Words tokenized at once; encodings take far more memory than their ids.
+BATCH = 10_000
 # Marks that a letter a-z never shares a token with. Not the apostrophe, as in don't, nor
 # those in the names of special tokens.
 MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
@@ -58,7 +60,7 @@ class WordEncoder:
         """Encode the words at places `first`; where their ids start and how many they are."""
         text = words.text.tobytes()
         batch = [text[a:b].decode() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)]
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+        found = [x.ids for i in range(0, len(batch), BATCH) for x in self.tokenizer.encode_batch_fast(batch[i : i + BATCH], add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         starts = len(self.ids) + np.cumsum(sizes) - sizes
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())])
