@@ -1,10 +1,11 @@
 from decimal import Decimal
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from weekmart.functions.parsing import band, date_key, is_missing, parse_bool, parse_date, parse_decimal, parse_int
-from weekmart.plans.staging import stage_sales, stage_stores
+from weekmart.plans.staging import stage_sales, stage_stores, write_staged
 
 
 def _one(spark, expr, values, typ="string"):
@@ -67,3 +68,10 @@ def test_store_type_trimmed_case_kept(spark):
     rows = stage_stores(raw).collect()
     assert (rows[0]["store_id"], rows[0]["store_type"], rows[0]["store_size"], rows[0]["bad_fields"]) == (2, "b", None, 1)
     assert rows[1]["store_type"] is None and rows[1]["bad_fields"] == 0
+
+
+def test_staged_rows_are_counted_while_they_are_written(spark, sample, tmp_path):
+    assert write_staged(sample.sales, stage_sales, f"{tmp_path}/all").count() == sample.sales.count()
+    assert write_staged(sample.sales.where("Store = 'none'"), stage_sales, f"{tmp_path}/none").count() == 0
+    with pytest.raises(RuntimeError, match="staging read 10 rows but wrote 9"):
+        write_staged(sample.sales, lambda raw: stage_sales(raw).where("store_date is not null or store_id <> 3"), f"{tmp_path}/fewer")

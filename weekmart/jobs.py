@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekmart.plans import deliveries, outlook, profiling, publishing, quality, refresh, reports, review, versions
+from weekmart.plans.staging import STAGERS, write_staged
 from weekmart.plans.warehouse import Warehouse
 from weekmart.sources.tables import CONTEXT, SALES, STORES, load_sources
 from weekmart.sources.workspace import new_run_dir, shared_dir
@@ -49,13 +50,8 @@ def _write_read(df: DataFrame, path: str) -> DataFrame:
 
 def _staged(spark: SparkSession, base: str, table: str, job: str) -> DataFrame:
     """Write the staged table, check rows in equal rows out, return it."""
-    wh = warehouse(spark, base)
-    out = _write_read(wh.staged[table], f"{new_run_dir(spark, job)}/{table}")
-    raw_rows = wh.raw.by_name()[table].count()
-    staged_rows = out.count()
-    if raw_rows != staged_rows:
-        raise RuntimeError(f"staging {table} read {raw_rows} rows but wrote {staged_rows}")
-    return out
+    raw = load_sources(spark, base).with_all_columns().by_name()[table]
+    return write_staged(raw, STAGERS[table], f"{new_run_dir(spark, job)}/{table}")
 
 
 # -- staging -------------------------------------------------------------------

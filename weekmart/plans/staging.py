@@ -7,7 +7,10 @@ present but fails its type also becomes null and is counted in ``bad_fields``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from weekmart.functions.parsing import parse_bool, parse_date, parse_decimal, parse_int, parse_text
 from weekmart.operators.casting import TypedColumn, stage
@@ -75,3 +78,16 @@ def stage_context(raw: DataFrame) -> DataFrame:
 
 
 STAGERS = {STORES: stage_stores, SALES: stage_sales, CONTEXT: stage_context}
+
+
+def write_staged(raw: DataFrame, stage: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
+    """Write ``stage(raw)`` to ``path`` and read it back; staging keeps every row, so unequal counts are an error.
+
+    Rows in and out are counted by the job that writes them.
+    """
+    landed, staged = Observation(), Observation()
+    rows = F.count(F.lit(1)).alias("rows")
+    stage(raw.observe(landed, rows)).observe(staged, rows).write.parquet(path)
+    if landed.get["rows"] != staged.get["rows"]:
+        raise RuntimeError(f"staging read {landed.get['rows']} rows but wrote {staged.get['rows']} to {path}")
+    return raw.sparkSession.read.parquet(path)
