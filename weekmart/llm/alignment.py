@@ -27,7 +27,7 @@ from functools import cache
 from hashlib import sha256
 from itertools import chain, groupby
 from operator import itemgetter
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,9 @@ from pyspark.sql import functions as F
 
 from weekmart.llm.storage import stored
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 RUN_BYTES = 4_000_000
 PART_BYTES = 256_000_000
 LEAST_PARTS = 24
@@ -78,6 +81,21 @@ class Side(NamedTuple):
         return Side(encode, pa.array(tokens, pa.large_binary()), pa.array([f"{i}{end}" for end in (",", closing) for i in range(len(tokens))], pa.large_binary()))
 
 
+def _encode_joined(tokenizer: Tokenizer, sizes: np.ndarray, words: list[str]) -> list[list[int]]:
+    """Ids of each word, from texts of up to 64 words: a text costs the tokenizer more than its words do.
+
+    `sizes` holds the bytes of each id. Words are joined only where a text would be cut into them.
+    """
+    begins = [i for i, (before, word) in enumerate(zip(["", *words], words, strict=False)) if i % 64 == 0 or before.endswith(" ") or not "!" <= word[1:2] <= "~"]
+    found = tokenizer.encode_batch_fast(["".join(words[i:j]) for i, j in zip(begins, [*begins[1:], len(words)], strict=True)], add_special_tokens=False)
+    ids = list(chain.from_iterable(x.ids for x in found))
+    ends, word_ends = np.cumsum(sizes[ids]), np.cumsum([len(w.encode()) for w in words])
+    cuts = np.searchsorted(ends, word_ends) + 1
+    if len(ids) < len(words) or cuts[-1] != len(ids) or (ends[cuts - 1] != word_ends).any():
+        return [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    return [ids[i:j] for i, j in zip([0, *cuts[:-1].tolist()], cuts.tolist(), strict=True)]
+
+
 @cache
 def _sides(byte_file: str, piece_file: str) -> tuple[Side, Side]:
     """Both tokenizers, loaded once for all tasks that a Python worker runs."""
@@ -88,8 +106,13 @@ def _sides(byte_file: str, piece_file: str) -> tuple[Side, Side]:
     by_byte.encode_special_tokens = True
     of_character = _byte_of_character()
     tokens = [by_byte.id_to_token(i) or "" for i in range(by_byte.get_vocab_size())]
-    a = Side.of(lambda texts: [x.ids for i in range(0, len(texts), BATCH) for x in by_byte.encode_batch_fast(texts[i : i + BATCH], add_special_tokens=False)],
-                [bytes(of_character[c] for c in token) if all(c in of_character for c in token) else token.encode() for token in tokens], "|")
+    tokens = [bytes(of_character[c] for c in token) if all(c in of_character for c in token) else token.encode() for token in tokens]
+    sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+
+    def encode(words: list[str]) -> list[list[int]]:
+        return [x for i in range(0, len(words), BATCH) for x in _encode_joined(by_byte, sizes, words[i : i + BATCH])]
+
+    a = Side.of(encode, tokens, "|")
     pieces = SentencePieceProcessor(model_file=piece_file)
     b = Side.of(lambda texts: pieces.encode([x[1:] for x in texts], num_threads=1), [_piece_bytes(pieces.id_to_piece(i)) for i in range(pieces.get_piece_size())], ";")
     return a, b
