@@ -8,12 +8,13 @@ write them under the session's shared folder first and return what they wrote.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekmart.plans import deliveries, outlook, profiling, publishing, quality, refresh, reports, review, versions
+from weekmart.plans import (
+    changes, deliveries, drift, known, matching, outlook, profiling, publishing, quality, refresh, reports, review, versions)
 from weekmart.plans.staging import STAGERS, write_staged
 from weekmart.plans.warehouse import Warehouse
 from weekmart.sources.tables import CONTEXT, SALES, STORES, load_sources
@@ -23,6 +24,8 @@ from weekmart.sources.workspace import new_run_dir, shared_dir
 AS_OF = datetime(2021, 1, 1, tzinfo=timezone.utc)
 # The sales delivery whose run the change classification inspects.
 CHANGES_FILE = "landing/sales/2020q3/dept_weekly_2020q3.csv"
+# The sales delivery that is taken back.
+WITHDRAWN_FILE = "landing/sales/2020q3/dept_weekly_2020q3.csv"
 # The sales delivery merged into the history before it.
 MERGE_FILE = "landing/sales/2021q1/dept_weekly_2021q1.csv"
 # The store list merged into the dimension as it stood before 2021-07-01.
@@ -185,6 +188,15 @@ def merge_sales_delivery(spark: SparkSession, base: str) -> DataFrame:
     return versions.merge_sales_delivery(history, raw, t)
 
 
+def withdraw_delivery(spark: SparkSession, base: str) -> DataFrame:
+    """Commit the warehouse, take back one sales delivery a day later and return the fact."""
+    raw, dest = load_sources(spark, base), new_run_dir(spark, "withdrawal")
+    refresh.rebuild_warehouse(Warehouse(raw), dest)
+    at = refresh.open_store(spark, dest).run.at + timedelta(days=1)
+    refresh.withdraw_delivery(spark, raw, dest, WITHDRAWN_FILE, at)
+    return refresh.read_fact(spark, dest)
+
+
 def fact_version_counts(spark: SparkSession, base: str) -> DataFrame:
     return versions.fact_version_counts(warehouse(spark, base))
 
@@ -202,6 +214,10 @@ def restatement_audit(spark: SparkSession, base: str) -> DataFrame:
     return deliveries.restatement_audit(warehouse(spark, base))
 
 
+def delivery_drift(spark: SparkSession, base: str) -> DataFrame:
+    return drift.delivery_drift(warehouse(spark, base), new_run_dir(spark, "drift"))
+
+
 def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
     return deliveries.late_arrivals(warehouse(spark, base))
 
@@ -430,3 +446,15 @@ def sales_drivers(spark: SparkSession, base: str) -> DataFrame:
 
 def forecast_weekly_sales(spark: SparkSession, base: str) -> DataFrame:
     return outlook.forecast_weekly_sales(_stored(spark, base, "forecast"))
+
+
+def forecast_inputs_as_known(spark: SparkSession, base: str) -> DataFrame:
+    return known.forecast_inputs_as_known(_stored(spark, base, "forecast_inputs"))
+
+
+def matched_stores(spark: SparkSession, base: str) -> DataFrame:
+    return matching.matched_stores(warehouse(spark, base))
+
+
+def explain_report_changes(spark: SparkSession, base: str) -> DataFrame:
+    return changes.explain_report_changes(_stored(spark, base, "report_changes"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -74,6 +75,12 @@ class RawSources:
         """Only rows landed strictly before ``ts``."""
         return RawSources(*(df.where(F.col("landed_at") < ts) for df in (self.stores, self.sales, self.context)))
 
+    def without(self, files: Sequence[str]) -> "RawSources":
+        """All rows but those of the named delivery files."""
+        if not files:
+            return self
+        return RawSources(*(df.where(~F.col("source_file").isin(list(files))) for df in (self.stores, self.sales, self.context)))
+
 
 def load_sources(spark: SparkSession, base: str) -> RawSources:
     """Read the three landed tables under ``base``."""
