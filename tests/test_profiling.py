@@ -6,8 +6,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from weekmart.plans import deliveries, profiling, reports, versions
+from weekmart import jobs
+from weekmart.plans import deliveries, profiling, reports, sketches, versions
 from weekmart.plans.warehouse import Warehouse
+from weekmart.sources.workspace import new_run_dir
 
 WEEK1, WEEK2 = date(2020, 1, 3), date(2020, 1, 10)
 
@@ -44,13 +46,35 @@ def test_dates_keys_and_row_counts(wh):
     assert rows(profiling.date_ranges(wh)) == [("dept_weekly", WEEK1, WEEK2), ("store_context", WEEK1, WEEK2)]
 
 
-def test_distinct_counts_exact_and_approximate(wh):
+def test_distinct_counts_exact_and_approximate(spark, wh):
     want = {"dept_weekly": (3, 2, 2, 4, 6, 7), "store_context": (2, None, 2, None, 2, 2), "store_list": (2, None, None, None, None, None)}
     assert {r[0]: tuple(r)[1:] for r in profiling.distinct_counts(wh).collect()} == want
-    for r in profiling.approx_distinct_profile(wh).collect():
+    for r in sketches.approx_distinct_profile(wh.raw, f"{new_run_dir(spark, 'sketch-test')}/kept").collect():
         assert tuple(r)[1:] == pytest.approx(want[r[0]], abs=0.5)
 
 
+def test_sketches_are_made_once_for_each_delivery(spark, sample):
+    dest = f"{new_run_dir(spark, 'sketch-test')}/kept"
+    early = sample.without(["2020q2", "s2"])
+    assert sketches.keep_sketches(early, dest) == ["2020q1", "c1", "s1"]
+    assert sketches.keep_sketches(early, dest) == []
+    assert sketches.keep_sketches(sample, dest) == ["2020q2", "s2"]
+    sketches.delivery_sketches(early).write.mode("append").parquet(dest)  # as a concurrent update would
+    for raw in (sample, early, sample.without(["s1", "s2"])):
+        want = {r[0]: tuple(r)[1:] for r in profiling.distinct_counts(Warehouse(raw)).collect()}
+        got = {r[0]: tuple(r)[1:] for r in sketches.approx_distinct_profile(raw, dest).collect()}
+        assert got == {t: pytest.approx(counts, abs=0.5) for t, counts in want.items()}
+
+
+def test_sketches_stay_close_on_larger_tables(spark, small):
+    want = {r["table_name"]: r.asDict() for r in jobs.distinct_counts(spark, small).fillna(-1).collect()}
+    got = {r["table_name"]: r.asDict() for r in jobs.approx_distinct_profile(spark, small).fillna(-1).collect()}
+    assert want.keys() == got.keys()
+    for table, counts in want.items():
+        del counts["table_name"]
+        assert {m: got[table][m] for m in counts} == pytest.approx(counts, rel=0.05)
+
+
 def test_signs_and_holiday_flags(wh):
     assert rows(profiling.sales_sign_counts(wh)) == [("current", 1, 1, 0), ("staged", 2, 1, 1)]
     assert rows(profiling.holiday_conflict_rows(wh)) == [(1, WEEK1, 2, 2, 0)]

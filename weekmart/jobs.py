@@ -8,13 +8,14 @@ write them under the session's shared folder first and return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekmart.plans import (
-    changes, deliveries, drift, known, matching, outlook, profiling, publishing, quality, refresh, reports, review, versions)
+    changes, deliveries, drift, known, matching, outlook, profiling, publishing, quality, refresh, reports, review, sketches, versions)
 from weekmart.plans.staging import STAGERS, write_staged
 from weekmart.plans.warehouse import Warehouse
 from weekmart.sources.tables import CONTEXT, SALES, STORES, load_sources
@@ -267,7 +268,9 @@ def distinct_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_profile(spark: SparkSession, base: str) -> DataFrame:
-    return profiling.approx_distinct_profile(warehouse(spark, base))
+    """Estimate from sketches kept in the shared folder; only deliveries new since the last call are read."""
+    dest = f"{shared_dir(spark)}/delivery_sketches/{hashlib.sha256(base.encode()).hexdigest()}"
+    return sketches.approx_distinct_profile(load_sources(spark, base), dest)
 
 
 def date_ranges(spark: SparkSession, base: str) -> DataFrame:

@@ -33,6 +33,21 @@ GRAIN = {
     CONTEXT: "store and week per delivery",
 }
 
+# The columns whose distinct values each measure counts.
+DISTINCT = {
+    "distinct_stores": ["store_id"],
+    "distinct_depts": ["dept_id"],
+    "distinct_dates": ["store_date"],
+    "store_dept_pairs": ["store_id", "dept_id"],
+    "store_weeks": ["store_id", "store_date"],
+    "store_week_flags": ["store_id", "store_date", "is_holiday"],
+}
+
+
+def tables_with(columns: Sequence[str]) -> list[str]:
+    """The tables that have all of ``columns`` once staged."""
+    return [t for t in TABLES if set(columns) <= {c.name for c in SPECS[t]}]
+
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
@@ -95,42 +110,18 @@ def source_summary(wh: Warehouse) -> DataFrame:
     return union_all(frames)
 
 
-def _distinct_measures(df: DataFrame, exact: bool) -> list[Column]:
-    have = set(df.columns)
-
-    def count(cols: Sequence[str], name: str, nulls_as_value: bool) -> Column:
-        if not set(cols) <= have:
-            return F.lit(None).cast("double" if not exact else "bigint").alias(name)
-        expr = F.struct(*cols) if nulls_as_value else F.col(cols[0])
-        if exact:
-            return F.count_distinct(expr).alias(name)
-        if nulls_as_value:
-            # Sketches skip nulls, so a tuple is hashed to a never-null value.
-            expr = F.xxhash64(F.to_json(F.struct(*cols)))
-        return F.approx_count_distinct(expr, 0.01).cast("double").alias(name)
-
-    return [
-        count(["store_id"], "distinct_stores", False),
-        count(["dept_id"], "distinct_depts", False),
-        count(["store_date"], "distinct_dates", False),
-        count(["store_id", "dept_id"], "store_dept_pairs", True),
-        count(["store_id", "store_date"], "store_weeks", True),
-        count(["store_id", "store_date", "is_holiday"], "store_week_flags", True),
-    ]
-
-
-def distinct_counts(wh: Warehouse, exact: bool = True) -> DataFrame:
+def distinct_counts(wh: Warehouse) -> DataFrame:
     """Distinct stores, departments, weeks, pairs and store-weeks per table.
 
-    With ``exact=False`` each count is a HyperLogLog++ estimate (about 1%
-    relative standard error) that needs no shuffle of distinct values.
+    A single column counts without nulls; of several, a null is a value like others.
     """
-    return union_all([wh.staged[t].agg(*_distinct_measures(wh.staged[t], exact))
-                     .select(F.lit(t).alias("table_name"), "*") for t in TABLES])
+    def count(table: str, columns: list[str]) -> Column:
+        if table not in tables_with(columns):
+            return F.lit(None).cast("bigint")
+        return F.count_distinct(F.struct(*columns) if len(columns) > 1 else F.col(columns[0]))
 
-
-def approx_distinct_profile(wh: Warehouse) -> DataFrame:
-    return distinct_counts(wh, exact=False)
+    return union_all([wh.staged[t].agg(*[count(t, columns).alias(m) for m, columns in DISTINCT.items()])
+                     .select(F.lit(t).alias("table_name"), "*") for t in TABLES])
 
 
 def date_ranges(wh: Warehouse) -> DataFrame:
@@ -250,8 +241,7 @@ def profile_sources(wh: Warehouse) -> DataFrame:
         _long(invalid_dates(wh), tn, ["missing_dates", "unparseable_dates", "invalid_dates"]),
         _long(key_check(wh), tn, ["surplus_rows"]),
         _long(source_summary(wh), tn, ["rows"]),
-        _long(distinct_counts(wh), tn, ["distinct_stores", "distinct_depts", "distinct_dates", "store_dept_pairs",
-                                         "store_weeks", "store_week_flags"]),
+        _long(distinct_counts(wh), tn, list(DISTINCT)),
         _long(date_ranges(wh), tn, ["first_date", "last_date"]),
         _long(sales_sign_counts(wh), sales, ["negative_rows", "zero_rows", "null_rows"], prefix=F.col("scope")),
         _long(holiday_flag_conflicts(wh), sales, ["conflict_store_weeks", "conflict_dates"]),

@@ -23,18 +23,23 @@ TOTAL = "decimal(28,2)"
 CHANGE = "decimal(29,2)"
 
 
-def measures(value: str = "store_weekly_sales") -> list[Column]:
-    """Row count, total of non-null values, and their mean as a double."""
-    total = F.sum(value).cast(TOTAL)
+def measures(star: DataFrame) -> list[Column]:
+    """Row count, total of non-null sales, and their mean as a double.
+
+    ``star`` has a row for each sales record, or sums over several with their number in
+    ``records`` and the number of those with a value in ``valued``.
+    """
+    total = F.sum("store_weekly_sales").cast(TOTAL)
+    summed = "records" in star.columns
     return [
-        F.count("*").alias("sales_rows"),
+        (F.sum("records") if summed else F.count("*")).alias("sales_rows"),
         total.alias("total_sales"),
-        F.try_divide(total.cast("double"), F.count(value)).alias("mean_sales"),
+        F.try_divide(total.cast("double"), F.sum("valued") if summed else F.count("store_weekly_sales")).alias("mean_sales"),
     ]
 
 
 def _grouped(star: DataFrame, by: Sequence[Column | str], extra: Sequence[Column] = ()) -> DataFrame:
-    return star.groupBy(*by).agg(*extra, *measures())
+    return star.groupBy(*by).agg(*extra, *measures(star))
 
 
 def sales_by_store_holiday(wh: Warehouse) -> DataFrame:
@@ -61,7 +66,7 @@ def sales_by_type(wh: Warehouse) -> DataFrame:
 def sales_by_calendar(wh: Warehouse) -> DataFrame:
     """Rollup over year, month and week date with a level name per row."""
     rolled = (wh.star.rollup(F.year("store_date").alias("year"), F.month("store_date").alias("month"), "store_date")
-              .agg(F.grouping_id().alias("_g"), *measures()))
+              .agg(F.grouping_id().alias("_g"), *measures(wh.star)))
     level = (F.when(F.col("_g") == 0, "date").when(F.col("_g") == 1, "month")
              .when(F.col("_g") == 3, "year").otherwise("total"))
     return rolled.select(level.alias("level"), "year", "month", "store_date", "sales_rows", "total_sales", "mean_sales")
@@ -78,7 +83,7 @@ def sales_by_department(wh: Warehouse) -> DataFrame:
 def sales_by_type_size(wh: Warehouse) -> DataFrame:
     """Cube of store type and size band of 50,000, told apart by ``grouping``."""
     return (wh.star.cube("store_type", band("store_size", 50000).alias("size_band"))
-            .agg(F.grouping_id().cast("int").alias("grouping"), *measures())
+            .agg(F.grouping_id().cast("int").alias("grouping"), *measures(wh.star))
             .select("grouping", "store_type", "size_band", "sales_rows", "total_sales", "mean_sales"))
 
 
