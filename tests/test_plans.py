@@ -1,6 +1,7 @@
 """Plan checks: built-in expressions only, filters reach the scan, no all-pairs joins."""
 
 import os
+import re
 
 from weekmart import jobs
 from weekmart.plans import reports
@@ -44,3 +45,14 @@ def test_past_and_current_reads_prune_stored_versions(spark, small):
     for read in (jobs.sales_fact_as_of, jobs.current_sales_fact):
         scan = [line for line in _plan(read(spark, small)).splitlines() if "FileScan" in line and "vrsn_start_date" in line]
         assert len(scan) == 1 and "closed_in" in scan[0].split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_sales_are_shuffled_once(spark, small):
+    wh = Warehouse(load_sources(spark, small))
+    assert _plan(wh.current_sales).count("Exchange ") == 1
+
+
+def test_store_weeks_are_not_broadcast(spark, small):
+    wh = Warehouse(load_sources(spark, small))
+    for df in (wh.enriched_full, wh.store_weeks, wh.fact):
+        assert not re.search(r"BroadcastHashJoin \[store_id#\d+, store_date#\d+\]", _plan(df))
