@@ -4,7 +4,7 @@ import os
 import re
 
 from weekmart import jobs
-from weekmart.plans import reports
+from weekmart.plans import reports, review
 from weekmart.plans.warehouse import Warehouse
 from weekmart.sources.tables import load_sources
 
@@ -56,3 +56,8 @@ def test_store_weeks_are_not_broadcast(spark, small):
     wh = Warehouse(load_sources(spark, small))
     for df in (wh.enriched_full, wh.store_weeks, wh.fact):
         assert not re.search(r"BroadcastHashJoin \[store_id#\d+, store_date#\d+\]", _plan(df))
+
+
+def test_missing_weeks_are_not_broadcast(spark, small):
+    plan = _plan(review.department_sales_gaps(Warehouse(load_sources(spark, small))))
+    assert not re.search(r"BroadcastHashJoin \[store_id#\d+, store_date#\d+\]", plan)

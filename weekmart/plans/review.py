@@ -25,7 +25,7 @@ def department_sales_gaps(wh: Warehouse) -> DataFrame:
                      F.lead("store_date").over(order).alias("week_after")))
     own = Window.partitionBy("store_id", "dept_id").orderBy("store_date")
     missing = F.lead("week").over(own) - F.col("week") - 1
-    return (wh.current_sales.select(*SALES_KEY).join(weeks, STORE_WEEK)
+    return (wh.current_sales.select(*SALES_KEY).join(weeks.hint("shuffle_hash"), STORE_WEEK)
             .select("store_id", "dept_id", F.col("week_after").alias("first_missing"),
                     F.lead("week_before").over(own).alias("last_missing"), missing.cast("bigint").alias("missing_weeks"))
             .where("missing_weeks > 0"))
