@@ -3,10 +3,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from weekmart.llm.text_search import similar_documents
+from weekmart.llm.text_search import FREQUENT, Shard, similar_documents, term_counts
 
 
 def brute_force(rows, k):
@@ -57,3 +59,19 @@ def test_empty_table_and_rows_without_an_id(spark):
     rows = [(None, "a"), (1, "a b"), (1, "a b"), (2, None)]
     out = similar_documents(spark.createDataFrame(rows, schema), F.col("doc_id") == 1).collect()
     assert {r.doc_id for r in out} == {1}
+
+
+def test_lists_of_common_words_are_not_read_for_each_query():
+    rng = random.Random(3)
+    words = [chr(97 + i // 26) + chr(97 + i % 26) for i in range(300)]
+    texts = [" ".join(words[min(int(rng.expovariate(0.03)), 299)] for _ in range(60)) for _ in range(2000)]
+    found = list(term_counts(pa.chunked_array([texts])))
+    asked = np.unique(np.concatenate([codes for codes, _, _ in found]))
+    index = Shard(pa.table({"doc_id": range(2000), "text": texts}), asked, 60.0)
+    assert np.diff(index.lists).max() <= FREQUENT * 2000
+    queries = [(np.searchsorted(asked, codes), times.astype(float)) for codes, times, _ in found[:50]]
+    for (terms, weights), (ids, scores) in zip(queries, index.best(queries, 5), strict=True):
+        asks = dict(zip(asked[terms], weights, strict=True))
+        every = [sum(asks.get(c, 0) * n * 2.2 / (n + 1.2) for c, n in zip(codes, times, strict=True)) for codes, times, _ in found]
+        assert ids.tolist() == sorted(range(2000), key=lambda i: (-round(every[i], 9), i))[:5]
+        assert scores == pytest.approx([every[i] for i in ids])

@@ -1,10 +1,11 @@
-"""Exact top-k search by BM25 over an inverted index in shards.
+"""Exact top-k search by BM25 over an index in shards.
 
-Each shard indexes its documents for the terms that queries ask for. An index list is cut
-into blocks of neighbouring documents with the greatest score each term has there. A query
-adds up these bounds for every block, visits blocks from the highest bound down, and stops
-when no block left can reach its k-th best score so far. Scores use document counts and
-the mean length of the whole corpus, so the shards' lists merge into the exact result.
+Each shard indexes its documents for the terms that queries ask for. Terms that many of its
+documents hold form a matrix of terms by documents, which many queries are multiplied with at
+once; every other term has a list of its documents. Both give every document's score in single
+precision. The documents that may be among the k best, given the error bound of these scores,
+are then scored in double precision. Scores use document counts and the mean length of the
+whole corpus, so the shards' lists merge into the exact result.
 
 A query is a whole document: all its distinct terms take part, each weighed by its rarity
 and by how often the document holds it. Queries travel in packs that name each term once.
@@ -28,8 +29,10 @@ from weekmart.llm.tallies import Totals, in_chunks, tally, with_totals
 from weekmart.llm.words import PUNCTUATION, WHITE_SPACE, read_words
 
 K1, B = 1.2, 0.75
-BLOCK_DOCS = 64
-VISITED_AT_ONCE = 8
+# Terms in more than this share of a shard's documents go to the matrix, the most frequent first.
+FREQUENT = 0.05
+MATRIX_CELLS = 2**24
+SCORES_AT_ONCE = 2**21
 CHUNKS_IN_A_SHARD = 4
 # Codes under which the number of documents and of words travels with the terms' counts.
 DOCUMENTS, WORDS = np.uint64(0), np.uint64(1)
@@ -75,58 +78,65 @@ def query_packs(docs: DataFrame, asking: Column) -> DataFrame:
 
 
 class Shard:
-    """Documents in the order of their ids, indexed for some terms."""
+    """Documents indexed for some terms."""
 
     def __init__(self, table: pa.Table, asked: np.ndarray, mean_words: float) -> None:
         self.ids = table["doc_id"].cast(pa.int64()).to_numpy()
-        order = np.argsort(self.ids, kind="stable")
-        place = np.argsort(order)
-        rows, terms, parts = [], [], []
-        for i, (codes, times, length) in enumerate(term_counts(table["text"])):
+        terms, parts = [], []
+        for codes, times, length in term_counts(table["text"]):
             at = np.minimum(np.searchsorted(asked, codes), len(asked) - 1)
             held = asked[at] == codes
-            rows.append(np.full(held.sum(), place[i]))
             terms.append(at[held])
             parts.append(times[held] * (K1 + 1) / (times[held] + K1 * (1 - B + B * length / mean_words)))
-        self.ids = self.ids[order]
-        rows, terms, parts = np.concatenate(rows), np.concatenate(terms), np.concatenate(parts)
-        order = np.lexsort((rows, terms))
-        self.docs, self.parts = rows[order], parts[order]
-        self.lists = np.searchsorted(terms[order], np.arange(len(asked) + 1))
-        key = terms[order] * (len(self.ids) // BLOCK_DOCS + 1) + self.docs // BLOCK_DOCS
-        self.first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
-        self.blocks = self.docs[self.first] // BLOCK_DOCS
-        self.most = np.maximum.reduceat(self.parts, self.first) if len(key) else self.parts
-        self.ends = np.append(self.first, len(key))
-        self.block_lists = np.searchsorted(self.first, self.lists)
-
-    def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best documents for `terms`."""
-        begin, end = self.block_lists[terms], self.block_lists[terms + 1]
-        entries = _ranges(begin, end)
-        if not len(entries):
-            return self.ids[:0], self.parts[:0]
-        weight = np.repeat(weights, end - begin)
-        which = self.blocks[entries]
-        bounds = np.bincount(which, weights=weight * self.most[entries])
-        by_block = np.argsort(which, kind="stable")
-        at = np.concatenate([[0], np.cumsum(np.bincount(which))])
-        found, scores = np.zeros(0, np.int64), np.zeros(0)
-        visit = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        for i in range(0, len(visit), VISITED_AT_ONCE):
-            if len(scores) >= k and bounds[visit[i]] < scores[k - 1] - 1e-9:
-                break
-            now = visit[i : i + VISITED_AT_ONCE]
-            # Terms are added in one order everywhere, so equal documents get equal scores.
-            chosen = np.sort(by_block[_ranges(at[now], at[now + 1])])
-            own = entries[chosen]
-            postings = _ranges(self.ends[own], self.ends[own + 1])
-            gained = np.bincount(self.docs[postings], weights=self.parts[postings] * np.repeat(weight[chosen], self.ends[own + 1] - self.ends[own]))
-            docs = np.flatnonzero(gained)
-            found, scores = np.concatenate([found, docs]), np.concatenate([scores, gained[docs]])
-            top = np.lexsort((found, -scores))[:k]
-            found, scores = found[top], scores[top]
-        return self.ids[found], scores
+        sizes = np.array([len(x) for x in terms])
+        self.ends = np.append(0, np.cumsum(sizes))
+        self.terms, self.parts = np.concatenate(terms), np.concatenate(parts)
+        docs = np.repeat(np.arange(len(self.ids)), sizes)
+
+        holders = np.bincount(self.terms, minlength=len(asked))
+        frequent = np.argsort(-holders, kind="stable")[: MATRIX_CELLS // len(self.ids)]
+        frequent = frequent[holders[frequent] > FREQUENT * len(self.ids)]
+        self.row = np.full(len(asked), -1)
+        self.row[frequent] = np.arange(len(frequent))
+        rows = self.row[self.terms]
+        self.matrix = np.zeros((len(frequent), len(self.ids)), np.float32)
+        self.matrix[rows[rows >= 0], docs[rows >= 0]] = self.parts[rows >= 0]
+        # Relative: each rounding of a sum of positive numbers adds at most 2**-24.
+        self.error = (len(frequent) + 8) * 2.0**-24
+
+        rare = np.flatnonzero(rows < 0)
+        rare = rare[np.argsort(self.terms[rare], kind="stable")]
+        self.list_docs, self.list_parts = docs[rare], self.parts[rare]
+        self.lists = np.searchsorted(self.terms[rare], np.arange(len(asked) + 1))
+        self.weights = np.zeros(len(asked))
+
+    def best(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids and scores of the k best documents for each query, given as terms and their weights."""
+        at_once = max(1, SCORES_AT_ONCE // len(self.ids))
+        for i in range(0, len(queries), at_once):
+            now = queries[i : i + at_once]
+            asked = np.zeros((len(now), len(self.matrix)), np.float32)
+            for own, (terms, weights) in zip(asked, now, strict=True):
+                rows = self.row[terms]
+                own[rows[rows >= 0]] = weights[rows >= 0]
+            for scores, (terms, weights) in zip(asked @ self.matrix, now, strict=True):
+                begin, end = self.lists[terms], self.lists[terms + 1]
+                listed = _ranges(begin, end)
+                gained = self.list_parts[listed] * np.repeat(weights, end - begin)
+                yield self._exact(scores + np.bincount(self.list_docs[listed], weights=gained, minlength=len(scores)), terms, weights, k)
+
+    def _exact(self, near: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k best documents in double precision, given all scores to within the error bound."""
+        least = np.partition(near, -k)[-k] * (1 - 2 * self.error) if len(near) > k else 0
+        docs = np.flatnonzero((near > 0) & (near >= least))
+        begin, end = self.ends[docs], self.ends[docs + 1]
+        held = _ranges(begin, end)
+        self.weights[terms] = weights
+        # Terms are added in one order everywhere, so equal documents get equal scores.
+        scores = np.bincount(np.repeat(np.arange(len(docs)), end - begin), weights=self.parts[held] * self.weights[self.terms[held]], minlength=len(docs))
+        self.weights[terms] = 0
+        top = np.lexsort((self.ids[docs], -scores))[:k]
+        return self.ids[docs[top]], scores[top]
 
 
 def _ranges(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -156,8 +166,8 @@ def similar_documents(docs: DataFrame, asking: Column, k: int = 10) -> DataFrame
                 pack = {name: np.frombuffer(packs[name][row].as_buffer(), kind) for name, kind in PACK.items()}
                 terms, weights = np.searchsorted(asked, pack["terms"])[pack["places"]], pack["rarity"][pack["places"]] * pack["times"]
                 ends = np.cumsum(pack["sizes"])
-                for query, a, b in zip(pack["query_ids"], ends - pack["sizes"], ends, strict=True):
-                    ids, scores = index.best(terms[a:b], weights[a:b], k)
+                posed = [(terms[a:b], weights[a:b]) for a, b in zip(ends - pack["sizes"], ends, strict=True)]
+                for query, (ids, scores) in zip(pack["query_ids"], index.best(posed, k), strict=True):
                     out.append((np.full(len(ids), query), ids, scores))
         return pa.table(dict(zip(("query_id", "doc_id", "score"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
 
