@@ -129,3 +129,16 @@ def test_matches_equal_pairwise_correlations(spark, block):
     got = [(r["store_id"], r["place"], r["matched_store_id"], r["common_weeks"], round(r["correlation"], 9))
            for r in matching.matched_stores(wh, k=4, block=block).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_matrix_products_leave_few_stores_to_compare_and_none_of_the_best_out():
+    rng = np.random.default_rng(1)
+    sales = 20_000 + rng.normal(size=(200, 120)).cumsum(axis=1) * 1_000
+    sales[rng.random(sales.shape) < 0.2] = np.nan
+    sales[5], sales[6, :80], sales[7] = 7.0, 3.0, np.nan
+    sales[20:30] = 2 * sales[30:40]
+    likely = matching._likely(sales, sales, 52, 6)
+    assert likely.mean() < 0.1
+    for store, chosen in zip(sales, likely, strict=True):
+        rows, together, _ = matching._best(store, sales, 52)
+        assert chosen[rows[np.lexsort((rows, -together.round(9)))[:6]]].all()

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from weekmart.plans.warehouse import Warehouse
 
 MATCHES = "store_id int, matched_store_id int, correlation double, common_weeks long"
+# Stores compared with a whole block by one matrix product.
+AT_ONCE = 128
 
 
 def _table(stores: pd.DataFrame, weeks: np.ndarray) -> np.ndarray:
@@ -38,13 +40,44 @@ def _best(store: np.ndarray, others: np.ndarray, least_weeks: int) -> tuple[np.n
     return rows, np.clip(together, -1, 1), weeks
 
 
-def matched_stores(wh: Warehouse, k: int = 10, least_weeks: int = 52, block: int = 256) -> DataFrame:
+def _likely(stores: np.ndarray, others: np.ndarray, least_weeks: int, k: int) -> np.ndarray:
+    """For each row of ``stores``, which rows of ``others`` can be among its ``k`` best matches.
+
+    Correlations come from matrix products over all weeks, as sums of centred sales. These lose
+    digits where the common weeks vary little, so each has a bound of its error; a pair without
+    a useful bound counts as likely.
+    """
+    def parts(sales: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        held = ~np.isnan(sales)
+        centred = np.where(held, sales, 0) - held * (np.nansum(sales, axis=1) / np.maximum(held.sum(axis=1), 1))[:, None]
+        largest = np.abs(centred).max(axis=1, keepdims=True)
+        return held.astype(float), centred / np.where(largest > 0, largest, 1)
+
+    (held, x), (also, y) = parts(stores), parts(others)
+    weeks = held @ also.T
+    n = np.maximum(weeks, 1)
+    sum_x, sum_y, square_x, square_y = x @ also.T, held @ y.T, (x * x) @ also.T, held @ (y * y).T
+    left_x, left_y = square_x - sum_x**2 / n, square_y - sum_y**2 / n
+    # Where less than a millionth of the squares is left, too few digits are.
+    clear = (left_x > 1e-6 * square_x) & (left_y > 1e-6 * square_y)
+    spread = np.sqrt(np.where(clear, left_x * left_y, 1))
+    together = (x @ y.T - sum_x * sum_y / n) / spread
+    lost = np.where(clear, square_x / np.where(clear, left_x, 1) + square_y / np.where(clear, left_y, 1), 0)
+    error = 1e-9 + 8 * (x.shape[1] + 8) * np.finfo(float).eps * lost
+    enough = weeks >= least_weeks
+    if len(others) > k:
+        least = np.partition(np.where(enough & clear, together - error, -np.inf), -k, axis=1)[:, -k, None]
+        return enough & (~clear | (together + error >= least))
+    return enough
+
+
+def matched_stores(wh: Warehouse, k: int = 10, least_weeks: int = 52, block: int = 2048) -> DataFrame:
     """For each store, the ``k`` others whose weekly sales correlate most with its own.
 
     Every pair of stores counts that has ``least_weeks`` common weeks and varied sales in
     them. Stores are dealt to blocks of about ``block``, each pair of blocks is compared in
     one task and keeps ``k`` matches for each store; a store is one row of at most a few
-    hundred weeks. Correlations are compared at 9 decimal places, ties go to the smaller id.
+    hundred weeks. Matrix products find the likely matches, which are then compared one by one. Correlations are compared at 9 decimal places, ties go to the smaller id.
     """
     weekly = (wh.current_sales.where("store_weekly_sales is not null").groupBy("store_id", "store_date")
               .agg(F.sum("store_weekly_sales").cast("double").alias("sales")))
@@ -59,17 +92,22 @@ def matched_stores(wh: Warehouse, k: int = 10, least_weeks: int = 52, block: int
 
     def compare(both: pd.DataFrame) -> pd.DataFrame:
         stores, others = both[both["asks"]], both[~both["asks"]]
-        found: list[pd.DataFrame] = []
+        found: list[tuple[np.ndarray, ...]] = []
         if len(stores) and len(others):
             weeks = np.unique(np.concatenate([*stores["days"], *others["days"]]))
             sales, ids = _table(others, weeks), others["store_id"].to_numpy()
-            for store, values in zip(stores["store_id"], _table(stores, weeks)):
-                rows, together, common = _best(values, sales, least_weeks)
-                matches = pd.DataFrame({"store_id": store, "matched_store_id": ids[rows], "correlation": together, "common_weeks": common})
-                matches = matches[matches["matched_store_id"] != store]
-                order = np.lexsort((matches["matched_store_id"], -matches["correlation"].round(9)))
-                found.append(matches.iloc[order[:k]])
-        return pd.concat(found) if found else pd.DataFrame(columns=["store_id", "matched_store_id", "correlation", "common_weeks"])
+            for i in range(0, len(stores), AT_ONCE):
+                now = stores.iloc[i : i + AT_ONCE]
+                asking = _table(now, weeks)
+                # One more than k, since a store is its own best match.
+                for store, values, likely in zip(now["store_id"], asking, _likely(asking, sales, least_weeks, k + 1)):
+                    near = np.flatnonzero(likely & (ids != store))
+                    rows, together, common = _best(values, sales[near], least_weeks)
+                    matched = ids[near[rows]]
+                    best = np.lexsort((matched, -together.round(9)))[:k]
+                    found.append((np.full(len(best), store), matched[best], together[best], common[best]))
+        columns = map(np.concatenate, zip(*found)) if found else [[]] * 4
+        return pd.DataFrame(dict(zip(["store_id", "matched_store_id", "correlation", "common_weeks"], columns)))
 
     pairs = sides.groupBy("own", "other").applyInPandas(compare, MATCHES)
     place = F.row_number().over(Window.partitionBy("store_id").orderBy(F.round("correlation", 9).desc(), "matched_store_id"))
