@@ -1,5 +1,6 @@
 """Quality rules pass on clean rows and report the exact number of defects made up for them."""
 
+import re
 from dataclasses import replace
 from datetime import date, datetime, timezone
 
@@ -90,3 +91,8 @@ def test_fact_rules_count_their_defects(spark, sample):
     assert _violations(quality.fact_checks(Warehouse(sample), fact)) == {
         (check, "sales_fact"): 1 for check in ("date_exists", "store_dept_exists", "single_current", "latest_is_open",
                                                "history_is_closed", "ordered_versions", "counts_reconcile")}
+
+
+def test_store_department_pairs_are_not_broadcast(spark, small):
+    plan = jobs.fact_checks(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"BroadcastHashJoin \[store_id#\d+, dept_id", plan)
