@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekmart.plans.warehouse import Warehouse
+from weekmart.sources.workspace import new_run_dir
 
 MATCHES = "store_id int, matched_store_id int, correlation double, common_weeks long"
 # Stores compared with a whole block by one matrix product.
@@ -84,7 +85,12 @@ def matched_stores(wh: Warehouse, k: int = 10, least_weeks: int = 52, block: int
     week = F.struct(F.unix_date("store_date").alias("day"), "sales")
     series = (weekly.groupBy("store_id").agg(F.array_sort(F.collect_list(week)).alias("weeks"))
               .select("store_id", F.col("weeks.day").alias("days"), F.col("weeks.sales").alias("sales")))
-    blocks = wh.current_sales.agg(F.count_distinct("store_id")).first()[0] // block + 1
+    # Written once, since both sides of the comparison and the number of blocks need it.
+    spark = series.sparkSession
+    path = f"{new_run_dir(spark, 'store_series')}/series"
+    series.write.parquet(path)
+    series = spark.read.schema(series.schema).parquet(path)
+    blocks = series.count() // block + 1
     dealt = series.withColumn("block", F.pmod(F.xxhash64("store_id"), F.lit(blocks)).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     sides = (dealt.select(F.col("block").alias("own"), every.alias("other"), F.lit(True).alias("asks"), *series.columns)
