@@ -4,9 +4,9 @@ import os
 import re
 
 from weekmart import jobs
-from weekmart.plans import reports, review
+from weekmart.plans import reports, review, warehouse
 from weekmart.plans.warehouse import Warehouse
-from weekmart.sources.tables import load_sources
+from weekmart.sources.tables import SALES, load_sources
 
 
 def _plan(df):
@@ -52,6 +52,15 @@ def test_sales_are_shuffled_once(spark, small):
     assert _plan(wh.current_sales).count("Exchange ") == 1
 
 
+def test_parts_follow_the_number_of_rows(spark, small, monkeypatch):
+    want = reports.sales_by_type(Warehouse(load_sources(spark, small))).collect()
+    monkeypatch.setattr(warehouse, "ROWS_PER_PART", 500)
+    wh = Warehouse(load_sources(spark, small))
+    assert wh.accepted[SALES].rdd.getNumPartitions() >= wh.raw.sales.count() / 500 > 8
+    assert _plan(wh.current_sales).count("Exchange ") == 1
+    assert sorted(reports.sales_by_type(wh).collect(), key=str) == sorted(want, key=str)
+
+
 def test_store_weeks_are_not_broadcast(spark, small):
     wh = Warehouse(load_sources(spark, small))
     for df in (wh.enriched_full, wh.store_weeks, wh.fact):
