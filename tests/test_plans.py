@@ -61,6 +61,16 @@ def test_parts_follow_the_number_of_rows(spark, small, monkeypatch):
     assert sorted(reports.sales_by_type(wh).collect(), key=str) == sorted(want, key=str)
 
 
+def test_joins_keep_the_parts_of_sales(spark, small, monkeypatch):
+    monkeypatch.setattr(warehouse, "ROWS_PER_PART", 500)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert Warehouse(load_sources(spark, small)).parts == 40
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_store_weeks_are_not_broadcast(spark, small):
     wh = Warehouse(load_sources(spark, small))
     for df in (wh.enriched_full, wh.store_weeks, wh.fact):
