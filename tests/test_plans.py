@@ -4,7 +4,7 @@ import os
 import re
 
 from weekmart import jobs
-from weekmart.plans import reports, review, warehouse
+from weekmart.plans import deliveries, reports, review, warehouse
 from weekmart.plans.warehouse import Warehouse
 from weekmart.sources.tables import SALES, load_sources
 
@@ -80,3 +80,13 @@ def test_store_weeks_are_not_broadcast(spark, small):
 def test_missing_weeks_are_not_broadcast(spark, small):
     plan = _plan(review.department_sales_gaps(Warehouse(load_sources(spark, small))))
     assert not re.search(r"BroadcastHashJoin \[store_id#\d+, store_date#\d+\]", plan)
+
+
+def test_landed_rows_are_not_shuffled_to_find_few_conflicts(spark, sample, tmp_path):
+    wh = Warehouse(sample)
+    deliveries.write_quarantine(wh, str(tmp_path))
+    conflicts = spark.read.parquet(f"{tmp_path}/_conflicts/{SALES}")
+    assert conflicts.count() == 1
+    assert "hashpartitioning" not in _plan(deliveries.quarantine_rows(wh, SALES, conflicts))
+    reasons = spark.read.parquet(f"{tmp_path}/{SALES}").groupBy("reason").count().collect()
+    assert dict(map(tuple, reasons)) == {"conflict": 2, "missing_key": 2}
