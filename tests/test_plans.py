@@ -71,6 +71,15 @@ def test_joins_keep_the_parts_of_sales(spark, small, monkeypatch):
         spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
+def test_parts_grow_before_landed_rows_must_be_sorted(spark, small, monkeypatch):
+    monkeypatch.setattr(warehouse, "ROWS_PER_PART", 10)
+    wh = Warehouse(load_sources(spark, small))
+    rows = wh.raw.sales.count()
+    assert rows / 10 > 200 == wh.parts
+    monkeypatch.setattr(warehouse, "MOST_ROWS_PER_PART", 10)
+    assert Warehouse(load_sources(spark, small)).parts >= rows / 10
+
+
 def test_store_weeks_are_not_broadcast(spark, small):
     wh = Warehouse(load_sources(spark, small))
     for df in (wh.enriched_full, wh.store_weeks, wh.fact):
