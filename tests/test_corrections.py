@@ -90,6 +90,14 @@ def test_drift_measures_each_delivery_against_earlier_ones(spark, landed, range_
                    "void": (1, 1, 0.125, None), "far": (1, 0, pytest.approx(4 / 25), pytest.approx(1))}
 
 
+def test_drift_adds_values_only_to_blocks_that_a_later_file_needs(spark):
+    for last in (0, 1, 5, 8):
+        pairs = spark.range(last + 1).selectExpr("int(id) AS place", "explode(sequence(0, 5)) AS level")
+        got = {tuple(r) for r in pairs.where(drift._is_needed(F.col("place"), F.col("level"), last)).collect()}
+        asks = {(p, b) for p in range(last + 1) for b in range(6) if p >> b & 1}
+        assert got == asks | {(p, b) for p in range(last + 1) for b in range(6) for q in range(p, last + 1) if (q, b) in asks and q >> b + 1 == p >> b + 1}
+
+
 def test_inputs_hold_only_what_had_landed(landed):
     wh = Warehouse(landed(
         stores=[("1", "A", "100", "s1", 1), ("1", "B", "200", "s2", 9)],
